@@ -20,7 +20,7 @@ MIXED_DATE_FORMATS = [
 def parse_date_strict(c, shape: str, fmt: str) -> Column:
     """Parse text as a date only when it has exactly the given shape and is a real day."""
     c = col_of(c)
-    return F.when(c.rlike(shape), F.try_to_date(c, F.lit(fmt)))
+    return F.when(c.rlike(shape), F.try_to_date(c, fmt))
 
 
 def parse_mixed_date(c, formats=MIXED_DATE_FORMATS) -> Column:

@@ -67,3 +67,135 @@ SELECT CAST(year(o.order_date) AS INTEGER) AS order_year, CAST(month(o.order_dat
 FROM order_lines l JOIN latest_orders o ON l.order_id = o.order_id
 GROUP BY 1, 2
 """
+
+
+def normalize_zscore_prices(spark: SparkSession, base: str) -> DataFrame:
+    """Unit prices of order lines as z-scores (sample standard deviation)."""
+    lines = read_table(spark, base, "order_lines").select("item_id", "unit_price")
+    return normalize_zscore(lines, "unit_price", "unit_price_z")
+
+
+UNIT_PRICE_ZSCORES_SQL = """
+WITH s AS (SELECT avg(unit_price::DOUBLE) AS mu, stddev_samp(unit_price::DOUBLE) AS sd FROM order_lines)
+SELECT item_id, unit_price,
+       CASE WHEN s.sd > 0 THEN (unit_price::DOUBLE - s.mu) / s.sd END AS unit_price_z
+FROM order_lines, s
+"""
+
+
+def split_shipping_address(spark: SparkSession, base: str) -> DataFrame:
+    """Shipping addresses split on commas into street, city and detail."""
+    orders = read_table(spark, base, "shop_orders").select("order_id", "updated_at", "shipping_address")
+    out = split_column(orders, "shipping_address", ",", ["street", "city", "detail"])
+    return out.select("order_id", "updated_at", "street", "city", "detail")
+
+
+_TRIM_DUCK = "regexp_replace({0}, '^\\s+|\\s+$', '', 'g')"
+
+ADDRESS_PARTS_SQL = f"""
+SELECT order_id, updated_at,
+       {_TRIM_DUCK.format("string_split(shipping_address, ',')[1]")} AS street,
+       {_TRIM_DUCK.format("string_split(shipping_address, ',')[2]")} AS city,
+       {_TRIM_DUCK.format("string_split(shipping_address, ',')[3]")} AS detail
+FROM shop_orders
+"""
+
+
+def merge_name_columns(spark: SparkSession, base: str) -> DataFrame:
+    """First and last names joined into a full name, skipping missing parts."""
+    c = read_table(spark, base, "customer_extracts").select("customer_id", "last_updated",
+                                                          "first_name", "last_name")
+    return merge_columns(c, ["first_name", "last_name"], "full_name", " ").select(
+        "customer_id", "last_updated", "full_name")
+
+
+FULL_NAMES_SQL = """
+SELECT customer_id, last_updated,
+       CASE WHEN first_name IS NULL AND last_name IS NULL THEN NULL
+            ELSE concat_ws(' ', first_name, last_name) END AS full_name
+FROM customer_extracts
+"""
+
+
+def encode_product_categories(spark: SparkSession, base: str) -> DataFrame:
+    """Product categories (trimmed, lower-cased) encoded as integer labels in sorted order."""
+    p = read_table(spark, base, "products").select(
+        "product_id", F.lower(strip_ws(F.col("category"))).alias("category"))
+    return encode_categories(p, "category", "category_code").select("product_id", "category", "category_code")
+
+
+CATEGORY_CODES_SQL = f"""
+WITH p AS (SELECT product_id, lower({_TRIM_DUCK.format("category")}) AS category FROM products),
+codes AS (SELECT category, (row_number() OVER (ORDER BY category) - 1)::INTEGER AS category_code
+          FROM (SELECT DISTINCT category FROM p WHERE category IS NOT NULL))
+SELECT p.product_id, p.category, codes.category_code FROM p LEFT JOIN codes USING (category)
+"""
+
+
+def status_pivot_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Order amounts per month, one column per order status (0 when none)."""
+    o = latest_orders(spark, base).select(
+        month_text("order_date").alias("order_month"),
+        F.lower(strip_ws(F.col("status"))).alias("status"),
+        F.col("total_amount").cast("decimal(38,2)").alias("total_amount"))
+    return pivot_data(o, "order_month", "status", "total_amount", ORDER_STATUSES)
+
+
+STATUS_AMOUNTS_BY_MONTH_SQL = f"""
+WITH {LATEST_ORDERS_CTE},
+o AS (SELECT strftime(order_date, '%Y-%m') AS order_month, lower({_TRIM_DUCK.format("status")}) AS status,
+             total_amount::DECIMAL(38,2) AS total_amount FROM latest_orders)
+SELECT order_month,
+""" + ",\n".join(
+    f"       coalesce(sum(total_amount) FILTER (WHERE status = '{s}'), 0)::DECIMAL(38,2) AS {s}"
+    for s in ORDER_STATUSES) + """
+FROM o GROUP BY order_month
+"""
+
+
+def unpivot_event_metadata(spark: SparkSession, base: str) -> DataFrame:
+    """Event metadata from wide to long: one row per event and attribute."""
+    ev = read_table(spark, base, "site_events").select("event_id", "metadata")
+    return unpivot_data(ev, ["event_id"], {
+        "browser": F.col("metadata.browser"), "device": F.col("metadata.device"),
+        "country": F.col("metadata.country")})
+
+
+EVENT_METADATA_LONG_SQL = """
+SELECT event_id, 'browser' AS attribute, metadata.browser AS value FROM site_events
+UNION ALL SELECT event_id, 'device', metadata.device FROM site_events
+UNION ALL SELECT event_id, 'country', metadata.country FROM site_events
+"""
+
+
+def parse_registration_dates(spark: SparkSession, base: str) -> DataFrame:
+    """Registration dates written in four text formats parsed into dates."""
+    c = read_table(spark, base, "customer_extracts")
+    return c.select("customer_id", "last_updated", F.col("registration_date").alias("registration_text"),
+                    parse_mixed_date("registration_date").alias("registration_date"))
+
+
+_T = _TRIM_DUCK.format("registration_date")
+REGISTRATION_DATES_SQL = f"""
+SELECT customer_id, last_updated, registration_date AS registration_text,
+  CASE WHEN regexp_full_match({_T}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN try_strptime({_T}, '%Y-%m-%d')::DATE
+       WHEN regexp_full_match({_T}, '\\d{{2}}/\\d{{2}}/\\d{{4}}') THEN try_strptime({_T}, '%d/%m/%Y')::DATE
+       WHEN regexp_full_match({_T}, '\\d{{2}}\\.\\d{{2}}\\.\\d{{4}}') THEN try_strptime({_T}, '%d.%m.%Y')::DATE
+       WHEN regexp_full_match({_T}, '\\d{{4}}/\\d{{2}}/\\d{{2}}') THEN try_strptime({_T}, '%Y/%m/%d')::DATE
+  END AS registration_date
+FROM customer_extracts
+"""
+
+
+def latest_order_versions(spark: SparkSession, base: str, keep: str = "last") -> DataFrame:
+    """Duplicate order rows removed by key, keeping the last, the first or none."""
+    o = read_table(spark, base, "shop_orders")
+    out = keep_per_key(o, ["order_id"], ORDER_VERSION, keep=keep)
+    return out.select("order_id", "customer_id", "order_date", "total_amount", "status",
+                      "payment_method", "updated_at")
+
+
+LATEST_ORDER_VERSIONS_SQL = f"""
+WITH {LATEST_ORDERS_CTE}
+SELECT order_id, customer_id, order_date, total_amount, status, payment_method, updated_at FROM latest_orders
+"""
