@@ -1,0 +1,63 @@
+"""ZIP archives dropped in a landing folder.
+
+Archives are read with the ``binaryFile`` source (one row per archive) and
+opened on the executors with ``mapInPandas``; each task unpacks its own
+archives and emits one row per text line, so the lines then go through the
+same header-aware parser as plain dropped files. An archive is the unit of
+work: it cannot be split, as with any compressed file.
+"""
+
+from __future__ import annotations
+
+import io
+import zipfile
+from typing import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from larder.sources.landing import scan_sales
+
+LINE_SCHEMA = "archive STRING, file_name STRING, line_number INT, line STRING, modified_at TIMESTAMP_NTZ"
+
+
+def _unpack(member: str | None, encoding: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for path, content, modified in zip(pdf["path"], pdf["content"], pdf["modificationTime"]):
+                try:
+                    zf = zipfile.ZipFile(io.BytesIO(content))
+                except zipfile.BadZipFile:
+                    continue
+                names = [n for n in zf.namelist() if not n.endswith("/")]
+                if not names:
+                    continue
+                name = member if member in names else names[0]
+                text = zf.read(name).decode(encoding, errors="replace")
+                for i, line in enumerate(text.splitlines(), start=1):
+                    out.append((path, name, i, line, pd.Timestamp(modified).tz_localize(None)))
+            yield pd.DataFrame(out, columns=["archive", "file_name", "line_number", "line", "modified_at"])
+    return run
+
+
+def zip_lines(spark: SparkSession, path: str, member: str | None = None, encoding: str = "utf-8",
+              pattern: str = "*.zip") -> DataFrame:
+    """One row per text line of the named member of each archive (else its first member)."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", "true").load(path))
+    return files.select("path", "content", "modificationTime").mapInPandas(_unpack(member, encoding), LINE_SCHEMA)
+
+
+def scan_zip_sales(spark: SparkSession, path: str, member: str | None = None) -> DataFrame:
+    """Sales rows of the CSV or TSV member of every dropped archive, by its own header."""
+    lines = zip_lines(spark, path, member)
+    return scan_sales(lines.select("file_name", "line_number", "line", "modified_at"))
+
+
+def bad_archives(spark: SparkSession, path: str, pattern: str = "*.zip") -> DataFrame:
+    """Archives that could not be opened (for a warning), by path."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
+    good = zip_lines(spark, path).select(F.col("archive").alias("path")).distinct()
+    return files.select("path").join(good, "path", "left_anti")
