@@ -27,9 +27,15 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**CSV_ROUNDTRIP_OPTIONS).csv(path)
 
 
+# On reading, an unquoted empty field is the parser's NULL; naming that NULL by a
+# control character keeps a quoted empty field as empty text instead of NULL.
+_READ_NULL_MARK = "\u0001"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV written by ``write_csv`` back with a declared schema."""
     return (spark.read.schema(schema).options(**CSV_ROUNDTRIP_OPTIONS)
+            .option("nullValue", _READ_NULL_MARK).option("emptyValue", "")
             .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
 
 
