@@ -588,25 +588,55 @@ SOURCE_FRESHNESS_SQL = "\nUNION ALL\n".join(
     for t, c in FRESHNESS_SOURCES)
 
 
-def approx_profile_of(df: DataFrame, skip=("metadata",), rsd: float = 0.01, accuracy: int = 10000) -> DataFrame:
-    """Exact NULL counts with approximate distinct counts (HyperLogLog++) and
-    approximate medians (for numeric and time columns), all in one aggregate."""
+def approx_profile_of(df: DataFrame, skip=("metadata",), lg_k: int = 14, accuracy: int = 10000) -> DataFrame:
+    """Exact NULL counts with approximate distinct counts (HyperLogLog sketches) and
+    approximate medians (numeric and time columns), per column.
+
+    The table is unpivoted once into (column, text, number) and one grouped
+    aggregate keyed by column computes every sketch: a single sketch expression
+    instead of one per column keeps the aggregation buffer and its generated
+    code small, and each column's sketch is combined map-side.
+    """
     from pyspark.sql import types as TT
     cols = [c for c in df.columns if c not in skip]
-    med_ok = {f.name for f in df.schema.fields if isinstance(f.dataType, (TT.NumericType, TT.TimestampType,
-                                                                          TT.TimestampNTZType, TT.DateType))}
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, c in enumerate(cols):
-        aggs += [F.count(c).alias(f"_nn{i}"), F.approx_count_distinct(c, rsd).alias(f"_d{i}")]
-        if c in med_ok:
-            aggs.append(F.percentile_approx(c, 0.5, accuracy).cast("string").alias(f"_m{i}"))
-    one = df.agg(*aggs)
-    items = [F.struct(F.lit(c).alias("column_name"), F.col(f"_nn{i}").alias("non_null"),
-                      (F.col("_n") - F.col(f"_nn{i}")).alias("missing"),
-                      F.col(f"_d{i}").cast("double").alias("approx_distinct"),
-                      (F.col(f"_m{i}") if c in med_ok else F.lit(None).cast("string")).alias("approx_median"))
-             for i, c in enumerate(cols)]
-    return one.select(F.explode(F.array(*items)).alias("x")).select("x.*")
+    kinds = {}
+    for f in df.schema.fields:
+        if isinstance(f.dataType, (TT.TimestampType, TT.TimestampNTZType)):
+            kinds[f.name] = "ts"
+        elif isinstance(f.dataType, TT.DateType):
+            kinds[f.name] = "date"
+        elif isinstance(f.dataType, TT.IntegralType):
+            kinds[f.name] = "int"
+        elif isinstance(f.dataType, TT.NumericType):
+            kinds[f.name] = "num"
+
+    def number(c):
+        k = kinds.get(c)
+        if k == "ts":
+            return F.unix_micros(F.col(c).cast("timestamp")).cast("double")
+        if k == "date":
+            return F.unix_date(F.col(c)).cast("double")
+        if k in ("int", "num"):
+            return F.col(c).cast("double")
+        return F.lit(None).cast("double")
+
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("s"), number(c).alias("x"))
+        for c in cols])).alias("v")).select("v.*")
+    stats = long.groupBy("column_name").agg(
+        F.count("s").alias("non_null"), F.count_if(F.col("s").isNull()).alias("missing"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("s", lg_k)).cast("double").alias("approx_distinct"),
+        F.percentile_approx("x", 0.5, accuracy).alias("_m"))
+    m = F.col("_m")
+    text = F.lit(None).cast("string")
+    for c, k in kinds.items():
+        if c not in cols:
+            continue
+        shown = {"ts": F.timestamp_micros(m.cast("bigint")).cast("timestamp_ntz").cast("string"),
+                 "date": F.date_from_unix_date(m.cast("int")).cast("string"),
+                 "int": m.cast("bigint").cast("string"), "num": m.cast("string")}[k]
+        text = F.when(F.col("column_name") == c, shown).otherwise(text)
+    return stats.select("column_name", "non_null", "missing", "approx_distinct", text.alias("approx_median"))
 
 
 def approx_data_profile(spark: SparkSession, base: str) -> DataFrame:

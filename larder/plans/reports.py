@@ -228,11 +228,17 @@ FROM d
 """
 
 
-def approx_daily_unique_visitors(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """Exact events and approximate distinct visitors (HyperLogLog++) per day and event type."""
+def approx_daily_unique_visitors(spark: SparkSession, base: str, lg_k: int = 14) -> DataFrame:
+    """Exact events and approximate distinct visitors per day and event type.
+
+    A HyperLogLog sketch (DataSketches, 2^lg_k buckets, about 0.8% standard
+    error at the default) per group: exact for small groups, bounded memory for
+    large ones, and mergeable, so each group's sketch is combined map-side.
+    """
     ev = read_table(spark, base, "site_events")
     return ev.groupBy(F.to_date("event_timestamp").alias("day"), "event_type").agg(
-        F.count(F.lit(1)).alias("events"), F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_visitors"))
+        F.count(F.lit(1)).alias("events"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("approx_visitors"))
 
 
 # --- orders ------------------------------------------------------------------------------
