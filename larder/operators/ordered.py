@@ -76,12 +76,16 @@ def ordered_neighbors(df: DataFrame, value: str, order_cols: Sequence[str],
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     known = F.when(F.col(value).isNotNull(), F.struct(F.col("_lpos").alias("pos"), F.col(value).alias("value")))
 
+    # Both scans use growing frames (unbounded preceding to the current row),
+    # which Spark evaluates in one pass; the backward scan runs in reverse order.
+    # A frame reaching to unbounded following would be re-aggregated per row.
     w = Window.partitionBy("_bucket").orderBy(*order)
+    back = Window.partitionBy("_bucket").orderBy(*[F.col(c).desc_nulls_last() for c in order_cols])
     scanned = (b.withColumn("_lpos", F.row_number().over(w))
                .withColumn("_lprev", F.last(known, ignorenulls=True)
                            .over(w.rowsBetween(Window.unboundedPreceding, 0)))
-               .withColumn("_lnext", F.first(known, ignorenulls=True)
-                           .over(w.rowsBetween(0, Window.unboundedFollowing))))
+               .withColumn("_lnext", F.last(known, ignorenulls=True)
+                           .over(back.rowsBetween(Window.unboundedPreceding, 0))))
 
     # One row per bucket: its row count and its first and last known value with
     # their local positions. Bounded by the number of buckets.
@@ -100,8 +104,8 @@ def ordered_neighbors(df: DataFrame, value: str, order_cols: Sequence[str],
     t = (t.withColumn("_gl", _shifted("_last")).withColumn("_gf", _shifted("_first"))
          .withColumn("_prev_in", F.last("_gl", ignorenulls=True)
                      .over(wt.rowsBetween(Window.unboundedPreceding, -1)))
-         .withColumn("_next_in", F.first("_gf", ignorenulls=True)
-                     .over(wt.rowsBetween(1, Window.unboundedFollowing)))
+         .withColumn("_next_in", F.last("_gf", ignorenulls=True)
+                     .over(Window.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)))
          .select("_bucket", "_offset", "_prev_in", "_next_in"))
 
     out = scanned.join(F.broadcast(t), "_bucket", "left")
