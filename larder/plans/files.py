@@ -219,3 +219,8 @@ WITH {SALES_LINES_CTE}
 SELECT {", ".join(SALES_COLUMNS)} FROM typed_sales t JOIN headers h ON t.source_file = h.file_name
 WHERE ok AND (NOT list_contains(h.names, 'sale_date') OR t.sale_date > DATE '2024-06-30')
 """
+
+SALES_LINE_QUARANTINE_SQL = f"""
+WITH {SALES_LINES_CTE}
+SELECT source_file, line_number, line FROM raw_sales WHERE NOT ok
+"""

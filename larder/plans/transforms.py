@@ -199,3 +199,36 @@ LATEST_ORDER_VERSIONS_SQL = f"""
 WITH {LATEST_ORDERS_CTE}
 SELECT order_id, customer_id, order_date, total_amount, status, payment_method, updated_at FROM latest_orders
 """
+
+
+DETAIL_COLUMNS = ["item_id", "order_id", "product_id", "quantity", "unit_price", "total_price", "order_date",
+                  "total_check", "order_year", "order_month", "is_large_order", "amount_category",
+                  "quantity_category", "total_check_scaled"]
+
+
+def order_line_detail_table(spark: SparkSession, base: str) -> DataFrame:
+    """The detail table behind the monthly report: one row per order line of a known order."""
+    return order_line_details(spark, base).select(*DETAIL_COLUMNS)
+
+
+def _bins_sql(col: str, bins, labels) -> str:
+    parts = []
+    for i, label in enumerate(labels):
+        lo, hi = bins[i], bins[i + 1]
+        low = f"({col} > {lo} OR {col} = {lo})" if i == 0 else f"{col} > {lo}"
+        parts.append(f"WHEN {low} AND {col} <= {hi} THEN '{label}'")
+    return f"CASE {' '.join(parts)} END"
+
+
+ORDER_LINE_DETAILS_SQL = f"""
+WITH {LATEST_ORDERS_CTE},
+d AS (SELECT l.item_id, l.order_id, l.product_id, l.quantity::BIGINT AS quantity, l.unit_price, l.total_price,
+        o.order_date, l.quantity * l.unit_price AS total_check, year(o.order_date)::INTEGER AS order_year,
+        month(o.order_date)::INTEGER AS order_month, o.total_amount > 1000 AS is_large_order
+      FROM order_lines l JOIN latest_orders o ON l.order_id = o.order_id),
+s AS (SELECT min(total_check::DOUBLE) AS mn, max(total_check::DOUBLE) AS mx FROM d)
+SELECT d.*, {_bins_sql("total_check", AMOUNT_BINS, AMOUNT_LABELS)} AS amount_category,
+       {_bins_sql("quantity", QUANTITY_BINS, QUANTITY_LABELS)} AS quantity_category,
+       CASE WHEN s.mx > s.mn THEN (total_check::DOUBLE - s.mn) / (s.mx - s.mn) END AS total_check_scaled
+FROM d, s
+"""

@@ -414,3 +414,12 @@ SEGMENT_REVENUE_SQL = f"""
 WITH {RFM_CTE}
 SELECT segment, count(*) AS customers, sum(monetary)::DECIMAL(38,2) AS revenue FROM rfm GROUP BY segment
 """
+
+
+FACT_ORDERS_QUARANTINE_SQL = f"""
+WITH {LATEST_ORDERS_CTE}, {CUSTOMER_DIMENSION_CTE}
+SELECT l.item_id, l.order_id, o.customer_id, o.order_date
+FROM order_lines l JOIN latest_orders o ON l.order_id = o.order_id
+WHERE NOT EXISTS (SELECT 1 FROM dim WHERE dim.customer_id = o.customer_id
+                  AND o.order_date::DATE BETWEEN dim.effective_date AND dim.expiration_date)
+"""

@@ -90,6 +90,9 @@ CASES = [
     (incremental.payments_watermark_extract, incremental.PAYMENTS_BY_BATCH_SQL),
     (incremental.events_incremental_stream, incremental.UNIQUE_EVENTS_SQL),
     (incremental.order_status_stream, incremental.ORDER_STATE_SQL),
+    (transforms.order_line_detail_table, transforms.ORDER_LINE_DETAILS_SQL),
+    (files.sales_line_quarantine, files.SALES_LINE_QUARANTINE_SQL),
+    (warehouse.fact_orders_quarantine, warehouse.FACT_ORDERS_QUARANTINE_SQL),
 ]
 
 
