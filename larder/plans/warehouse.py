@@ -327,7 +327,7 @@ SELECT {", ".join(ORDER_TABLE_COLUMNS)} FROM latest_orders
 
 def write_snapshot(df: DataFrame, root: str) -> str:
     """Write ``df`` as a new snapshot folder under ``root`` (never over the path being read)."""
-    path = f"{root.rstrip('/')}/snapshot={time.strftime('%Y%m%dT%H%M%S')}-{time.time_ns() % 1_000_000:06d}"
+    path = f"{root.rstrip('/')}/snapshot={time.time_ns():020d}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
