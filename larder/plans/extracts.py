@@ -84,10 +84,6 @@ WHERE coalesce(metadata.device = 'mobile' AND metadata.country IN ('AV', 'BO') A
 """
 
 
-def collection_documents(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "feedback")
-
-
 # --- tables and ranges ----------------------------------------------------------------------
 
 DEFAULT_EXTRACT_COLUMNS = ["order_id", "customer_id", "order_date", "total_amount", "status", "discount_code"]
@@ -216,7 +212,7 @@ FROM readings2 r JOIN cur c ON r.city IS NOT DISTINCT FROM c.city GROUP BY r.cit
 MERGE_SOURCES = ["database", "documents", "api", "files"]
 
 
-def _source_frames(spark: SparkSession, base: str) -> dict[str, Callable[[], DataFrame]]:
+def source_frames(spark: SparkSession, base: str) -> dict[str, Callable[[], DataFrame]]:
     return {
         "database": lambda: read_table(spark, base, "customer_extracts"),
         "documents": lambda: read_table(spark, base, "feedback"),
@@ -263,7 +259,7 @@ def source_outcomes(spark: SparkSession, merged: DataFrame | None, errors: dict,
 
 def multi_source_merge(spark: SparkSession, base: str, extracted_at: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Outcome per source of a merge of the database, document, API and file sources."""
-    merged, errors = merge_sources(_source_frames(spark, base), extracted_at)
+    merged, errors = merge_sources(source_frames(spark, base), extracted_at)
     return source_outcomes(spark, merged, errors)
 
 

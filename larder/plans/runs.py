@@ -64,7 +64,7 @@ def write_merged_sources(spark: SparkSession, base: str, path: str,
                          extracted_at: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Write the union of all sources (tagged with source and extraction time) and
     return the outcome per source."""
-    merged, errors = extracts.merge_sources(extracts._source_frames(spark, base), extracted_at)
+    merged, errors = extracts.merge_sources(extracts.source_frames(spark, base), extracted_at)
     if merged is not None:
         merged.write.mode("overwrite").parquet(path)
     return extracts.source_outcomes(spark, merged, errors)
