@@ -1,0 +1,18 @@
+"""Parallelism guard for CPU-heavy row work (regular expressions, JSON parsing).
+
+Large inputs arrive in many splits and need nothing. A small input read as one
+split would run its parsing in a single task, so it is spread round-robin over
+the cluster's default parallelism first; the extra shuffle only happens when
+the input is small enough to fit in fewer splits than there are cores.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.dates import iso_utc_to_ntz
+from larder.operators.parallel import spread
 
 PAYMENT_DOC_SCHEMA = (
     "`_id` STRUCT<`$oid`: STRING>, order_id BIGINT, amount STRING, currency STRING, "
@@ -35,7 +36,7 @@ def decimal_value(raw: Column, dtype: str = "decimal(12,2)") -> Column:
 
 def normalize_payment_docs(rows: DataFrame, doc: str = "doc", keep: Sequence[str] = ("exported_at",)) -> DataFrame:
     """Plain typed payment rows from extended-JSON documents; unparsable documents give nothing."""
-    ok = rows.where(parses(F.col(doc)))
+    ok = spread(rows).where(parses(F.col(doc)))
     d = F.from_json(F.col(doc), PAYMENT_DOC_SCHEMA)
     p = ok.select(*keep, d.alias("d"))
     return p.select(

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.dates import parse_iso_date
+from larder.operators.parallel import spread
 
 # The eight fields of a store sales file, in their usual order.
 SALES_FIELDS = ["transaction_id", "customer_name", "product_name", "quantity", "price",
@@ -114,7 +115,7 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = SALES_FIELDS,
     formed and has as many fields as its header.
     """
     headers = headers if headers is not None else file_headers(lines)
-    data = lines.where(F.col("line_number") > 1)
+    data = spread(lines.where(F.col("line_number") > 1))
     j = data.join(headers.drop("_header"), "file_name", "inner")
     toks = split_fields(F.col("line"), F.col("delimiter"))
     j = j.withColumn("_toks", toks).withColumn(
