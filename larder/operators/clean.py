@@ -87,7 +87,8 @@ def filter_by_range(df: DataFrame, column: str, min_value=None, max_value=None)
 def remove_outliers(df: DataFrame, column: str, method: str = "iqr", threshold: float | None = None) -> DataFrame:
     """Drop outliers of a numeric column; NULL values are dropped.
 
-    * ``iqr``: keep [Q1 - t*IQR, Q3 + t*IQR] with interpolated quartiles (t = 1.5);
+    * ``iqr``: keep [Q1 - t*IQR, Q3 + t*IQR] with interpolated quartiles (t = 1.5),
+      computed from distributed ranks;
     * ``zscore``: keep |x - mean| / sample std <= t (t = 3); a zero or undefined
       deviation keeps no rows.
     The input DataFrame is not changed.
@@ -95,7 +96,8 @@ def remove_outliers(df: DataFrame, column: str, method: str = "iqr", threshold:
     x = F.col(column).cast("double")
     if method == "iqr":
         t = 1.5 if threshold is None else threshold
-        stats = df.agg(F.percentile(x, F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
+        from larder.operators.quantiles import exact_quantiles
+        stats = exact_quantiles(df, x, [0.25, 0.75]).select(F.array("q0", "q1").alias("_q"))
         lo = F.col("_q")[0] - t * (F.col("_q")[1] - F.col("_q")[0])
         hi = F.col("_q")[1] + t * (F.col("_q")[1] - F.col("_q")[0])
         keep = (x >= lo) & (x <= hi)

@@ -223,16 +223,20 @@ def rfm_scores(orders: DataFrame, as_of: dt.datetime, customer: str = "customer_
     """Recency, frequency and monetary value per customer scored 1-5 against
     interpolated 20/40/60/80th percentile edges, with a segment.
 
-    The edges come from one global aggregate (a one-row table) broadcast back.
+    The edges are exact quantiles from distributed ranks (one-row tables broadcast back).
     """
     per = orders.where(F.col(customer).isNotNull()).groupBy(customer).agg(
         F.datediff(F.lit(as_of.date()), F.to_date(F.max(when))).cast("int").alias("recency"),
         F.count(F.lit(1)).cast("int").alias("frequency"),
         F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(38,2)").alias("monetary"))
-    probs = F.array(*[F.lit(p) for p in (0.2, 0.4, 0.6, 0.8)])
-    edges = per.agg(F.percentile(F.col("recency").cast("double"), probs).alias("_re"),
-                    F.percentile(F.col("frequency").cast("double"), probs).alias("_fe"),
-                    F.percentile(F.col("monetary").cast("double"), probs).alias("_me"))
+    from larder.operators.quantiles import exact_quantiles
+    from larder.session import materialize
+    per = materialize(per)
+    probs = [0.2, 0.4, 0.6, 0.8]
+    edges = None
+    for name, alias in (("recency", "_re"), ("frequency", "_fe"), ("monetary", "_me")):
+        e = exact_quantiles(per, name, probs).select(F.array("q0", "q1", "q2", "q3").alias(alias))
+        edges = e if edges is None else edges.crossJoin(e)
     s = per.crossJoin(F.broadcast(edges))
 
     def below(edges_col: str, v: Column) -> Column:

@@ -17,6 +17,7 @@ from larder.operators.clean import (clamp_values, clean_phone_numbers, fill_with
                                     half_up_mean_cents, median_to_cents, remove_outliers, replace_values,
                                     standardize_text)
 from larder.operators.ordered import fill_forward_backward, interpolate_linear
+from larder.operators.quantiles import exact_quantiles
 from larder.operators.stats import StepLog
 from larder.plans.files import SALES_LINES_CTE
 from larder.plans.inputs import (CURRENT_CUSTOMERS_AGE_CTE, CUSTOMER_VERSION_WITH_AGE, LATEST_ORDERS_CTE,
@@ -221,7 +222,8 @@ def clean_sales_table(lines: DataFrame, log: StepLog | None = None) -> DataFrame
     typed = type_sales(raw.withColumn("source_file", F.lit(None).cast("string"))
                        .withColumn("line_number", F.lit(None).cast("int")))
     df = typed.withColumn("customer_name", F.coalesce("customer_name", F.lit("Guest")))
-    med = df.agg(median_to_cents(F.col("price")).alias("_med"))
+    med = exact_quantiles(df, "price", [0.5]).select(
+        F.round(F.col("q0").cast("decimal(24,3)"), 2).cast("decimal(22,2)").alias("_med"))
     df = (df.crossJoin(F.broadcast(med))
           .withColumn("price", F.coalesce("price", F.col("_med").cast("decimal(12,2)"))).drop("_med"))
     df = log.mark(df.where(F.col("sale_date").isNotNull() & (F.col("price") >= F.lit(0.01))), "valid")

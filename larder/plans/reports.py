@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from larder.functions import text as T
 from larder.functions.dates import month_text
 from larder.operators.dedupe import latest_per_key
+from larder.operators.quantiles import exact_upper_median
 from larder.plans.inputs import (CURRENT_CUSTOMERS_CTE, DEFAULT_AS_OF, LATEST_ORDERS_CTE, LATEST_PRODUCTS_CTE,
                                  PRODUCT_VERSION, as_timestamp, current_customers, latest_orders, latest_products)
 from larder.plans.transforms import ORDER_STATUSES
@@ -31,16 +32,21 @@ def _ts(v: dt.datetime) -> str:
 # --- order amount statistics --------------------------------------------------------
 
 def amount_statistics(values: DataFrame, column: str = "total_amount") -> DataFrame:
-    """count, sum, mean, min, max, range, upper median and population std of a money column."""
+    """count, sum, mean, min, max, range, upper median and population std of a money column.
+
+    The upper median comes from distributed ranks (``exact_upper_median``), so
+    no task holds every distinct amount.
+    """
     x = F.col(column)
     one = values.agg(
         F.count(x).alias("n"), F.coalesce(F.sum(x), F.lit(0)).cast("decimal(38,2)").alias("total"),
         F.avg(x).cast("double").alias("mean"), F.min(x).alias("min_value"), F.max(x).alias("max_value"),
-        F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {column} DESC)").alias("_med"),
         F.stddev_pop(x.cast("double")).alias("std_pop"))
-    return one.select("n", "total", "mean", "min_value", "max_value",
-                      (F.col("max_value") - F.col("min_value")).cast("decimal(11,2)").alias("value_range"),
-                      F.col("_med").cast("decimal(10,2)").alias("median_upper"), "std_pop")
+    med = exact_upper_median(values, column)
+    return one.crossJoin(F.broadcast(med)).select(
+        "n", "total", "mean", "min_value", "max_value",
+        (F.col("max_value") - F.col("min_value")).cast("decimal(11,2)").alias("value_range"),
+        F.col("median_upper").cast("decimal(10,2)").alias("median_upper"), "std_pop")
 
 
 def summary_statistics(spark: SparkSession, base: str) -> DataFrame:

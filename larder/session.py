@@ -57,3 +57,10 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Cut the lineage of ``df`` with a reliable checkpoint in the shared checkpoint
+    folder, so several passes over it do not recompute its inputs."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
