@@ -38,16 +38,24 @@ def handle_missing_values(df: DataFrame, strategies: Mapping[str, str],
                           order_by: Sequence[str] | None = None) -> DataFrame:
     """Fill or drop NULLs per column, strategies applied in the given order:
     ``drop``, ``mean``, ``median``, ``mode`` (smallest of tied modes),
-    ``constant:VALUE``, ``ffill`` and ``bfill`` (these need ``order_by``)."""
+    ``constant:VALUE``, ``ffill`` and ``bfill`` (these need ``order_by``).
+
+    Medians and modes are computed from per-value counts spread over the
+    cluster, never from one buffer of all values."""
     for column, strategy in strategies.items():
         c = F.col(column)
         dtype = df.schema[column].dataType
         if strategy == "drop":
             df = df.dropna(subset=[column])
         elif strategy in ("mean", "median", "mode"):
-            agg = {"mean": F.avg(c), "median": F.percentile(c, 0.5),
-                   "mode": F.mode(c, deterministic=True)}[strategy]
-            stats = df.agg(agg.alias("_fill"))
+            if strategy == "mean":
+                stats = df.agg(F.avg(c).alias("_fill"))
+            elif strategy == "median":
+                from larder.operators.quantiles import exact_quantiles
+                stats = exact_quantiles(df, column, [0.5]).select(F.col("q0").alias("_fill"))
+            else:
+                counts = df.where(c.isNotNull()).groupBy(c.alias("_v")).agg(F.count(F.lit(1)).alias("_k"))
+                stats = counts.agg(F.min_by("_v", F.struct((-F.col("_k")).alias("k"), F.col("_v"))).alias("_fill"))
             df = _one_row_join(df, stats).withColumn(column, F.coalesce(c, F.col("_fill").cast(dtype))).drop("_fill")
         elif strategy.startswith("constant:"):
             value = strategy.split(":", 1)[1]

@@ -20,29 +20,41 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _numeric_key(df: DataFrame, name: str) -> Column:
+def _numeric_key(df: DataFrame, name: str, descending: bool = False) -> Column:
+    """A number that never decreases along the column's sort order (NULL stays NULL).
+
+    Text uses its first six UTF-8 bytes read as a big-endian number, which
+    follows the byte order Spark sorts strings by.
+    """
     dtype = df.schema[name].dataType
     c = F.col(name)
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(c.cast("timestamp")).cast("double")
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(c).cast("double")
-    if isinstance(dtype, T.NumericType):
-        return c.cast("double")
-    raise TypeError(f"the first order column must be numeric or temporal, not {dtype}")
+        key = F.unix_micros(c.cast("timestamp")).cast("double")
+    elif isinstance(dtype, T.DateType):
+        key = F.unix_date(c).cast("double")
+    elif isinstance(dtype, T.NumericType):
+        key = c.cast("double")
+    elif isinstance(dtype, T.StringType):
+        prefix = F.rpad(F.hex(F.substring(F.encode(c, "UTF-8"), 1, 6)), 12, "0")
+        key = F.when(c.isNotNull(), F.conv(prefix, 16, 10).cast("double"))
+    else:
+        raise TypeError(f"the first order column must be numeric, temporal or text, not {dtype}")
+    return -key if descending else key
 
 
 def _default_parts(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def with_order_bucket(df: DataFrame, order_cols: Sequence[str], parts: int | None = None) -> DataFrame:
-    """Add ``_bucket``: an integer that never decreases along the order of ``order_cols``.
+def with_order_bucket(df: DataFrame, order_cols: Sequence[str], parts: int | None = None,
+                      descending: bool = False) -> DataFrame:
+    """Add ``_bucket``: an integer that never decreases along the order of ``order_cols``
+    (of the first column descending when ``descending``).
 
     NULL first-order values (which sort first) get bucket 0.
     """
     parts = parts or _default_parts(df)
-    key = _numeric_key(df, order_cols[0])
+    key = _numeric_key(df, order_cols[0], descending)
     bounds: list[float] = []
     if parts > 1:
         probs = [i / parts for i in range(1, parts)]
@@ -141,3 +153,25 @@ def interpolate_linear(df: DataFrame, value: str, order_cols: Sequence[str],
               .when(p.isNotNull() & q.isNotNull(), between.cast("double"))
               .when(p.isNotNull(), p["value"].cast("double")))
     return n.withColumn(filled_as, filled).drop("_pos", "_prev", "_next")
+
+
+def global_row_number(df: DataFrame, order_cols: Sequence[str], name: str = "row_number",
+                      descending_first: bool = False, parts: int | None = None) -> DataFrame:
+    """Add the 1-based position of each row in the order of ``order_cols`` over the
+    whole table (the first column descending when ``descending_first``; ties in
+    the listed columns must be broken by them), without an unpartitioned window."""
+    b = with_order_bucket(df, order_cols, parts, descending_first)
+    first = F.col(order_cols[0])
+    order = [first.desc_nulls_last() if descending_first else first.asc_nulls_first()]
+    order += [F.col(c).asc_nulls_first() for c in order_cols[1:]]
+    if descending_first:
+        b = b.withColumn("_bucket", F.when(first.isNull(), F.lit(1 << 30)).otherwise(F.col("_bucket")))
+    w = Window.partitionBy("_bucket").orderBy(*order)
+    local = b.withColumn("_lpos", F.row_number().over(w))
+    sizes = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    wt = Window.orderBy("_bucket")
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(wt.rowsBetween(Window.unboundedPreceding, -1)),
+                                                 F.lit(0)).alias("_offset"))
+    return (local.join(F.broadcast(offsets), "_bucket")
+            .withColumn(name, (F.col("_offset") + F.col("_lpos")).cast("int"))
+            .drop("_bucket", "_lpos", "_offset"))

@@ -118,14 +118,14 @@ def encode_categories(df: DataFrame, column: str, code_column: str, normalize: C
     """Integer label per distinct (normalised) value, numbered from 0 in sorted
     order; NULL stays NULL. Optionally one 0/1 flag column per value.
 
-    The distinct values are a small table (one row per category); it is ranked
-    with a window over that table only and joined back.
+    The distinct values are numbered by a distributed global row number (range
+    buckets and an offsets table), then joined back.
     """
+    from larder.operators.ordered import global_row_number
     normalize = normalize or (lambda c: c)
     keyed = df.withColumn("_cat", normalize(F.col(column)))
     values = keyed.where(F.col("_cat").isNotNull()).select("_cat").distinct()
-    from pyspark.sql import Window
-    codes = values.withColumn(code_column, (F.row_number().over(Window.orderBy("_cat")) - 1).cast("int"))
+    codes = global_row_number(values, ["_cat"], "_rn").select("_cat", (F.col("_rn") - 1).cast("int").alias(code_column))
     out = keyed.join(codes, "_cat", "left")
     if one_hot:
         names = [r["_cat"] for r in codes.orderBy("_cat").collect()]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from larder.functions import text as T
 from larder.functions.dates import month_text
 from larder.operators.dedupe import latest_per_key
+from larder.operators.ordered import global_row_number
 from larder.operators.quantiles import exact_upper_median
 from larder.plans.inputs import (CURRENT_CUSTOMERS_CTE, DEFAULT_AS_OF, LATEST_ORDERS_CTE, LATEST_PRODUCTS_CTE,
                                  PRODUCT_VERSION, as_timestamp, current_customers, latest_orders, latest_products)
@@ -327,8 +328,7 @@ FROM deliveries GROUP BY 1
 def product_kpis(spark: SparkSession, base: str) -> DataFrame:
     """Per catalog product: units sold, revenue, sales rank and a low-stock flag.
 
-    The ranking window runs over the catalog (one row per product), whose size
-    does not grow with the orders.
+    The sales rank is a distributed global row number, not an unpartitioned window.
     """
     p = latest_products(spark, base).select("product_id", "category", "stock")
     lines = read_table(spark, base, "order_lines")
@@ -339,10 +339,9 @@ def product_kpis(spark: SparkSession, base: str) -> DataFrame:
     out = p.join(per, "product_id", "left").select(
         "product_id", "category", F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
         F.coalesce("revenue", F.lit(0)).cast("decimal(38,2)").alias("revenue"), "stock")
-    w = Window.orderBy(F.col("revenue").desc(), F.col("product_id").asc())
-    return out.select("product_id", "category", "units", "revenue",
-                      F.row_number().over(w).cast("int").alias("sales_rank"), "stock",
-                      F.coalesce(F.col("stock") < 10, F.lit(False)).alias("low_stock"))
+    ranked = global_row_number(out, ["revenue", "product_id"], "sales_rank", descending_first=True)
+    return ranked.select("product_id", "category", "units", "revenue", "sales_rank", "stock",
+                         F.coalesce(F.col("stock") < 10, F.lit(False)).alias("low_stock"))
 
 
 PRODUCT_KPIS_SQL = f"""

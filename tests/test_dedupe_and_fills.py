@@ -51,3 +51,18 @@ def test_interpolation_matches_pandas(spark):
     want = pd.DataFrame(rows, columns=["ts", "id", "v"]).sort_values("ts")
     want["f"] = want["v"].interpolate(method="linear", limit_direction="forward")
     assert ((got["f"].fillna(-1).values - want["f"].fillna(-1).values) ** 2).max() < 1e-9
+
+
+def test_global_row_number_matches_sort(spark):
+    rnd = random.Random(5)
+    rows = [(rnd.choice([None, "a", "ab", "b", "ё", "B", "zz"]), rnd.randint(0, 5), i) for i in range(300)]
+    df = spark.createDataFrame(rows, "s string, n int, id int")
+    from larder.operators.ordered import global_row_number
+    got = {r["id"]: r["rn"] for r in global_row_number(df, ["s", "id"], "rn", parts=4).collect()}
+    key = lambda r: (r[0] is not None, (r[0] or "").encode("utf-8"), r[2])
+    want = {r[2]: i + 1 for i, r in enumerate(sorted(rows, key=key))}
+    assert got == want
+    got = {r["id"]: r["rn"] for r in global_row_number(df, ["n", "id"], "rn", descending_first=True,
+                                                       parts=3).collect()}
+    want = {r[2]: i + 1 for i, r in enumerate(sorted(rows, key=lambda r: (-r[1], r[2])))}
+    assert got == want
