@@ -18,6 +18,7 @@ import uuid
 from dataclasses import dataclass
 from typing import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +80,12 @@ def extract_increment(rows: DataFrame, ts: str, store: MarkStore, source: str, o
         rejects(rows.where(cond)).write.mode("overwrite").parquet(
             f"{out_root.rstrip('/')}_quarantine/batch_no={batch_no}")
     seconds = time.time() - started
-    stats = obs.get
+    try:
+        stats = obs.get
+    except Py4JJavaError:
+        # The observation stays unfilled when adaptive execution prunes an empty
+        # batch; count the same filtered range instead.
+        stats = rows.where(cond).agg(F.count(F.lit(1)).alias("rows"), F.max(ts).alias("max_ts")).first().asDict()
     n = stats.get("rows", 0)
     if n:
         store.advance(source, stats["max_ts"], batch_no)
