@@ -7,6 +7,7 @@ pass over the data.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,12 @@ class StepLog:
         """After the plan has run: one dict per step with rows_in, rows_out, removed."""
         out, prev = [], None
         for step, obs in self._steps:
-            n = obs.get.get("rows", 0)
+            try:
+                n = obs.get.get("rows", 0)
+            except Py4JJavaError:
+                # Adaptive execution prunes a step whose input turned out empty,
+                # and its observation stays unfilled.
+                n = 0
             rows_in = n if prev is None else prev
             out.append({"step": step, "rows_in": rows_in, "rows_out": n, "removed": rows_in - n})
             prev = n
