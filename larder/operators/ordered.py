@@ -1,14 +1,14 @@
 """Fills that follow a global row order, without moving the table into one task.
 
 A window with an ORDER BY but no PARTITION BY sends every row to one task.
-Instead the rows are cut into contiguous ranges of the order ("buckets", from
-approximate quantiles of the first order column), each range is scanned by its
-own window, and the values that must cross a range boundary (the last known
+Instead the rows are cut into contiguous ranges of the order ("buckets", with
+bounds taken from a sorted sample of the whole order key), each range is
+scanned by its own window, and the values that must cross a range boundary (the last known
 value before a range, the first known value after it, the number of rows
 before it) come from one small table with one row per range. That table is
 bounded by the number of ranges, so it is safe to broadcast.
 
-One shuffle (hash on the bucket) plus a column-only quantile pass.
+One shuffle (hash on the bucket) plus a count and a small sample of the order key.
 """
 
 from __future__ import annotations
@@ -46,22 +46,54 @@ def _default_parts(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _sampled_bounds(df: DataFrame, order_cols: Sequence[str], parts: int, per_part: int = 64) -> list:
+    """Up to ``parts - 1`` boundary rows of the whole order key, from a sorted sample.
+
+    The sample is sorted by Spark and read back as text (bounded by
+    ``parts * per_part`` rows), so the bounds compare exactly as Spark orders.
+    """
+    n = df.count()
+    if n == 0 or parts <= 1:
+        return []
+    fraction = min(1.0, parts * per_part / n)
+    key = df.select(*order_cols).sample(fraction=fraction, seed=17)
+    rows = key.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols]) \
+        .select(*[F.col(c).cast("string").alias(c) for c in order_cols]).collect()
+    if not rows:
+        return []
+    step = len(rows) / parts
+    picks = sorted({min(len(rows) - 1, int(round(step * i))) for i in range(1, parts)})
+    return [rows[i] for i in picks]
+
+
 def with_order_bucket(df: DataFrame, order_cols: Sequence[str], parts: int | None = None,
                       descending: bool = False) -> DataFrame:
-    """Add ``_bucket``: an integer that never decreases along the order of ``order_cols``
-    (of the first column descending when ``descending``).
+    """Add ``_bucket``: an integer that never decreases along the order of ``order_cols``.
 
-    NULL first-order values (which sort first) get bucket 0.
+    Ascending: the bounds are rows of the whole order key taken from a sorted
+    sample, and a row's bucket is the number of bounds below it (struct
+    comparison, NULL first), so heavy ties in the first column are split by the
+    later ones. Descending on the first column: bounds are approximate
+    quantiles of a numeric key of that column; NULLs get bucket 0.
     """
     parts = parts or _default_parts(df)
+    if not descending:
+        bounds = _sampled_bounds(df, order_cols, parts)
+        types = {c: df.schema[c].dataType for c in order_cols}
+        row_key = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(order_cols)])
+        if not bounds:
+            return df.withColumn("_bucket", F.lit(1))
+        arr = F.array(*[F.struct(*[F.lit(b[c]).cast(types[c]).alias(f"k{i}") for i, c in enumerate(order_cols)])
+                        for b in bounds])
+        return df.withColumn("_bucket", (F.size(F.filter(arr, lambda b: b < row_key)) + 1).cast("int"))
     key = _numeric_key(df, order_cols[0], descending)
-    bounds: list[float] = []
+    bounds_n: list[float] = []
     if parts > 1:
         probs = [i / parts for i in range(1, parts)]
-        bounds = sorted(set(df.select(key.alias("_k")).where("_k IS NOT NULL")
-                            .approxQuantile("_k", probs, 0.001)))
-    if bounds:
-        arr = F.array(*[F.lit(float(b)) for b in bounds])
+        bounds_n = sorted(set(df.select(key.alias("_k")).where("_k IS NOT NULL")
+                              .approxQuantile("_k", probs, 0.001)))
+    if bounds_n:
+        arr = F.array(*[F.lit(float(b)) for b in bounds_n])
         inner = F.size(F.filter(arr, lambda b: b < key)) + 1
     else:
         inner = F.lit(1)

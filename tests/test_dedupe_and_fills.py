@@ -66,3 +66,18 @@ def test_global_row_number_matches_sort(spark):
                                                        parts=3).collect()}
     want = {r[2]: i + 1 for i, r in enumerate(sorted(rows, key=lambda r: (-r[1], r[2])))}
     assert got == want
+
+
+def test_heavy_tie_in_first_order_column_is_split(spark):
+    rows = [(0, i, None if i % 3 else float(i)) for i in range(300)] + [(t, 1000 + t, None) for t in range(1, 200)]
+    df = spark.createDataFrame(rows, "ts long, id long, v double")
+    from larder.operators.ordered import with_order_bucket
+    b = with_order_bucket(df, ["ts", "id"], parts=6)
+    tied = b.where("ts = 0").select("_bucket").distinct().count()
+    assert tied > 1
+    got = fill_forward_backward(df, "v", ["ts", "id"], "ff", "bf", parts=6).toPandas()
+    want = pd.DataFrame(rows, columns=["ts", "id", "v"]).sort_values(["ts", "id"])
+    want["ff"] = want["v"].ffill()
+    want["bf"] = want["v"].bfill()
+    m = got.merge(want, on=["ts", "id"], suffixes=("", "_w"))
+    assert (m["ff"].fillna(-1) == m["ff_w"].fillna(-1)).all() and (m["bf"].fillna(-1) == m["bf_w"].fillna(-1)).all()
