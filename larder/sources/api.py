@@ -100,3 +100,68 @@ def successful_user_records(responses: DataFrame) -> DataFrame:
     rec = ok.select("request_id", "fetched_at", F.explode(F.from_json("body", USER_PAGE_SCHEMA)["data"]).alias("u"))
     return rec.select("request_id", "fetched_at", "u.id", "u.email", "u.name", "u.active",
                       F.col("u.profile.city").alias("city"), F.col("u.profile.tier").alias("tier"))
+
+
+RESPONSE_SCHEMA = ("request_id BIGINT, endpoint STRING, request_params STRING, page INT, attempt INT, "
+                   "fetched_at TIMESTAMP_NTZ, http_status INT, body STRING")
+
+
+def _crawl(fetch, endpoint: str, limit: int, max_pages: int, max_retries: int, delay: float):
+    import datetime as _dt
+    import json as _json
+    import time as _time
+
+    import pandas as _pd
+
+    def retryable(status: int) -> bool:
+        return status == 429 or 500 <= status <= 599
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for run_id in pdf["run"]:
+                cursor, page = None, 1
+                while page <= max_pages:
+                    params = {"run": run_id, "cursor": cursor, "limit": limit}
+                    body, status = None, None
+                    for attempt in range(1, max_retries + 2):
+                        try:
+                            status, body = fetch(endpoint, params)
+                        except OSError as exc:
+                            status, body = 599, str(exc)
+                        out.append((None, endpoint, _json.dumps(params), page, attempt,
+                                    _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), status, body))
+                        if not retryable(status) or attempt > max_retries:
+                            break
+                        _time.sleep(2 * attempt * delay)
+                    if status != 200:
+                        break
+                    try:
+                        doc = _json.loads(body)
+                    except ValueError:
+                        break
+                    data = doc.get("data") or []
+                    cursor = doc.get("next_cursor")
+                    if not data or cursor is None:
+                        break
+                    page += 1
+            yield _pd.DataFrame(out, columns=["request_id", "endpoint", "request_params", "page", "attempt",
+                                              "fetched_at", "http_status", "body"])
+    return run
+
+
+def crawl_users(runs: DataFrame, fetch, endpoint: str = USERS_ENDPOINT, limit: int = 25, max_pages: int = 10_000,
+                max_retries: int = 3, delay: float = 1.0) -> DataFrame:
+    """Fetch the paged user API for every crawl in ``runs`` (a column ``run``).
+
+    ``fetch(endpoint, params) -> (status, body)`` is the HTTP call, injected so
+    the crawler runs with any client. Throttling (429) and server errors (5xx)
+    are retried after ``2 * attempt * delay`` seconds; other statuses are not.
+    Pages follow the cursor one after another within a crawl, so crawls are the
+    unit of parallelism (one task handles its crawls). The result has the shape
+    of stored responses, with ``request_id`` numbered afterwards.
+    """
+    fetched = runs.select("run").mapInPandas(_crawl(fetch, endpoint, limit, max_pages, max_retries, delay),
+                                             RESPONSE_SCHEMA)
+    run_id = F.get_json_object("request_params", "$.run")
+    return fetched.withColumn("request_id", F.xxhash64(run_id, F.col("page"), F.col("attempt")))

@@ -8,7 +8,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from larder.sources.api import crawled_users
+from larder.sources.api import crawl_users, crawled_users
 from larder.sources.documents import normalize_payment_docs, raw_staging
 from larder.sources.sinks import read_csv, reconcile, write_csv
 
@@ -79,3 +79,45 @@ def test_reconcile_reads_back(spark, scratch):
     import pytest
     with pytest.raises(ValueError):
         reconcile(spark, f"{scratch}/out", "parquet", 3)
+
+
+def _fake_api():
+    # A made-up user API for the test: run r1 is throttled once and then serves
+    # two pages; run r2 fails with a server error twice, then serves one page;
+    # run r3 answers 404, which must not be retried. Self-contained, because
+    # the function is shipped to the Python workers.
+    calls = {}
+
+    def fetch(endpoint, params):
+        import json as js
+
+        def page(ids, nxt):
+            return js.dumps({"data": [{"id": i, "email": f"u{i}@x.example", "name": f"U{i}", "active": True,
+                                       "profile": {"city": "C", "tier": "gold"}} for i in ids], "next_cursor": nxt})
+
+        run, cursor = params["run"], params["cursor"]
+        key = (run, cursor)
+        calls[key] = calls.get(key, 0) + 1
+        n = calls[key]
+        if run == "r1":
+            if cursor is None and n == 1:
+                return 429, "{}"
+            if cursor is None:
+                return 200, page([1, 2], "c2")
+            return 200, page([3], None)
+        if run == "r2":
+            if n <= 2:
+                return 503, "busy"
+            return 200, page([4], None)
+        return 404, "missing"
+    return fetch
+
+
+def test_live_crawl_retries_and_feeds_the_stored_pipeline(spark):
+    runs = spark.createDataFrame([("r1",), ("r2",), ("r3",)], "run string")
+    responses = crawl_users(runs, _fake_api(), delay=0.0)
+    attempts = {(r["request_params"], r["attempt"]): r["http_status"] for r in responses.collect()}
+    statuses = sorted(attempts.values())
+    assert statuses.count(404) == 1 and statuses.count(429) == 1 and statuses.count(503) == 2
+    got = sorted((r["run"], r["id"]) for r in crawled_users(responses).collect())
+    assert got == [("r1", 1), ("r1", 2), ("r1", 3), ("r2", 4)]
