@@ -341,3 +341,24 @@ SELECT request_id, reading_index, humidity,
        WHEN ppos IS NOT NULL THEN pval END AS humidity_filled
 FROM n
 """
+
+
+def sales_validation_report(cleaned: DataFrame) -> DataFrame:
+    """Email, price and date rules over cleaned sales rows, with pass rates."""
+    from larder.operators.validate import email_rule, range_rule, rule, validation_report
+    return validation_report(cleaned, {"valid_email": email_rule("email"),
+                                       "valid_price": range_rule("price", 0.01, None),
+                                       "valid_date": rule(F.col("sale_date").isNotNull())}, "sales")
+
+
+def sales_quality_score(cleaned: DataFrame, weights=(0.4, 0.6)) -> DataFrame:
+    """0.4 completeness (non-NULL share of all cells) + 0.6 uniqueness of transaction_id."""
+    cols = cleaned.columns
+    nulls = sum(F.col(c).isNull().cast("bigint") for c in cols)
+    one = cleaned.agg(F.count(F.lit(1)).alias("n"), F.sum(nulls).alias("z"),
+                      F.count_distinct("transaction_id").alias("k"))
+    n = F.col("n")
+    comp = F.when(n > 0, 1 - F.col("z") / (n * len(cols))).otherwise(F.lit(0.0))
+    uniq = F.when(n > 0, F.col("k") / n).otherwise(F.lit(0.0))
+    return one.select(comp.alias("completeness"), uniq.alias("uniqueness"),
+                      (weights[0] * comp + weights[1] * uniq).alias("quality_score"))

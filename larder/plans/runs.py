@@ -154,3 +154,79 @@ def load_customer_dimension(spark: SparkSession, base: str, root: str, days: lis
         log.append({"batch": d.isoformat(), "snapshot": path, "rows": spark.read.parquet(path).count(),
                     "seconds": time.time() - started, **counts})
     return log
+
+
+def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> int:
+    """Write a job's result as Parquet and return the rows written (read back)."""
+    df.write.mode(mode).parquet(path)
+    return spark_rows(df.sparkSession, path)
+
+
+def spark_rows(spark: SparkSession, path: str) -> int:
+    return spark.read.parquet(path).count()
+
+
+def monthly_orders_run(spark: SparkSession, base: str, root: str) -> dict:
+    """Write the order-line detail table and the monthly report."""
+    from larder.plans import transforms
+    return {"details": write_table(transforms.order_line_detail_table(spark, base), f"{root}/details"),
+            "monthly": write_table(transforms.monthly_orders(spark, base), f"{root}/monthly")}
+
+
+def clean_orders_run(spark: SparkSession, base: str, out: str) -> list[dict]:
+    """Write the cleaned order table; the step report shows rows removed as negative and as orphans."""
+    from larder.plans.cleaning import clean_order_table
+    log = StepLog()
+    clean_order_table(read_table(spark, base, "shop_orders"), read_table(spark, base, "customer_extracts"),
+                      log).write.mode("overwrite").parquet(out)
+    return log.report()
+
+
+def clean_products_run(spark: SparkSession, base: str, out: str) -> list[dict]:
+    from larder.plans.cleaning import clean_product_table
+    log = StepLog()
+    clean_product_table(read_table(spark, base, "products"), log).write.mode("overwrite").parquet(out)
+    return log.report()
+
+
+def clean_sales_run(spark: SparkSession, base: str, root: str) -> dict:
+    """Write the cleaned sales table, its validation report and its quality score."""
+    from larder.plans.cleaning import clean_sales_table, sales_quality_score, sales_validation_report
+    log = StepLog()
+    clean_sales_table(read_table(spark, base, "landing_lines"), log).write.mode("overwrite").parquet(f"{root}/sales")
+    cleaned = spark.read.parquet(f"{root}/sales")
+    sales_validation_report(cleaned).write.mode("overwrite").parquet(f"{root}/validation")
+    score = sales_quality_score(cleaned).first().asDict()
+    return {"steps": log.report(), "score": score}
+
+
+def facts_run(spark: SparkSession, base: str, root: str) -> dict:
+    """Write order and feedback facts, with facts lacking a valid customer version quarantined."""
+    from larder.plans import warehouse
+    return {"fact_orders": write_table(warehouse.fact_orders(spark, base), f"{root}/fact_orders"),
+            "fact_orders_quarantine": write_table(warehouse.fact_orders_quarantine(spark, base),
+                                                  f"{root}/quarantine/fact_orders"),
+            "fact_feedback": write_table(warehouse.fact_feedback(spark, base), f"{root}/fact_feedback"),
+            "fact_feedback_quarantine": write_table(warehouse.fact_feedback_quarantine(spark, base),
+                                                    f"{root}/quarantine/fact_feedback")}
+
+
+def upsert_orders_snapshot(spark: SparkSession, batch: DataFrame, root: str, keys=("order_id",)) -> str:
+    """Upsert a batch into the newest snapshot of an order table; writes a new snapshot."""
+    current = _latest_snapshot(spark, root)
+    merged = upsert(spark.read.parquet(current), batch, list(keys)) if current else batch
+    return write_snapshot(merged, root)
+
+
+def insert_customers_snapshot(spark: SparkSession, source: DataFrame, root: str, keys=("customer_id",)) -> str:
+    """Insert customers not yet in the newest snapshot; writes a new snapshot."""
+    from larder.operators.warehouse import insert_if_absent
+    current = _latest_snapshot(spark, root)
+    merged = insert_if_absent(spark.read.parquet(current), source, list(keys)) if current else source
+    return write_snapshot(merged, root)
+
+
+def append_raw_staging(spark: SparkSession, base: str, path: str, extracted_at: dt.datetime = DEFAULT_AS_OF) -> int:
+    """Append this extraction's rows to the raw staging table."""
+    extracts.raw_staging_land(spark, base, extracted_at).write.mode("append").parquet(path)
+    return spark_rows(spark, path)

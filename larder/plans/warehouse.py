@@ -423,3 +423,12 @@ FROM order_lines l JOIN latest_orders o ON l.order_id = o.order_id
 WHERE NOT EXISTS (SELECT 1 FROM dim WHERE dim.customer_id = o.customer_id
                   AND o.order_date::DATE BETWEEN dim.effective_date AND dim.expiration_date)
 """
+
+
+def fact_feedback_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Feedback whose customer has no version valid on the feedback date."""
+    fb = read_table(spark, base, "feedback")
+    dim = customer_dimension(spark, base).select("customer_key", "customer_id", "effective_date", "expiration_date")
+    f = asof_lookup(fb, dim, "customer_id", F.to_date(fb["created_at"]), "effective_date", "expiration_date",
+                    closed_end=True, how="left")
+    return f.where(F.col("customer_key").isNull()).select("feedback_id", "customer_id", "created_at")

@@ -61,3 +61,31 @@ def test_daily_extract_and_step_report(spark, sf001, scratch):
     assert r["categories"] >= 1
     steps = runs.clean_customers_run(spark, sf001, f"{scratch}/clean")
     assert steps[-1]["rows_out"] == spark.read.parquet(f"{scratch}/clean").count()
+
+
+def test_more_runs(spark, sf001, scratch):
+    m = runs.monthly_orders_run(spark, sf001, f"{scratch}/monthly")
+    assert m["details"] > m["monthly"] > 0
+    steps = runs.clean_orders_run(spark, sf001, f"{scratch}/orders")
+    assert [s["step"] for s in steps] == ["input", "dedupe", "negative", "orphans"]
+    assert runs.clean_products_run(spark, sf001, f"{scratch}/products")[-1]["rows_out"] > 0
+    s = runs.clean_sales_run(spark, sf001, f"{scratch}/sales")
+    assert 0 < s["score"]["quality_score"] <= 1
+    assert spark.read.parquet(f"{scratch}/sales/validation").count() == 4
+    f = runs.facts_run(spark, sf001, f"{scratch}/facts")
+    fb = read_table(spark, sf001, "feedback").count()
+    assert f["fact_feedback"] + f["fact_feedback_quarantine"] == fb
+    lines = read_table(spark, sf001, "order_lines").join(
+        read_table(spark, sf001, "shop_orders").select("order_id").distinct(), "order_id", "left_semi").count()
+    assert f["fact_orders"] + f["fact_orders_quarantine"] == lines
+    n1 = runs.append_raw_staging(spark, sf001, f"{scratch}/raw")
+    assert runs.append_raw_staging(spark, sf001, f"{scratch}/raw") == 2 * n1
+    from larder.plans import warehouse
+    o = warehouse.orders_upsert(spark, sf001)
+    p1 = runs.upsert_orders_snapshot(spark, o, f"{scratch}/orders_table")
+    p2 = runs.upsert_orders_snapshot(spark, o, f"{scratch}/orders_table")
+    assert rows_of(spark.read.parquet(p1)) == rows_of(spark.read.parquet(p2))
+    c = warehouse.customers_insert_if_absent(spark, sf001)
+    q1 = runs.insert_customers_snapshot(spark, c, f"{scratch}/customers")
+    q2 = runs.insert_customers_snapshot(spark, c, f"{scratch}/customers")
+    assert spark.read.parquet(q1).count() == spark.read.parquet(q2).count()
