@@ -19,11 +19,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.operators.ordered import with_order_bucket
+from larder.session import materialize
 
 
 def _ranked(values: DataFrame, parts: int | None) -> DataFrame:
     """Distinct values with their global rank range [_start, _end) (0-based) and the total ``_n``."""
-    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("_c"))
+    # The per-value counts are much smaller than the input and are read several
+    # times (to plan the ranges, then to rank); a reliable checkpoint computes
+    # the input once.
+    counts = materialize(values.groupBy("v").agg(F.count(F.lit(1)).alias("_c")))
     b = with_order_bucket(counts, ["v"], parts)
     w = Window.partitionBy("_bucket").orderBy("v")
     local = b.withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
