@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from larder.functions import text as T
 from larder.functions.dates import month_text
 from larder.operators.clean import (clamp_values, clean_phone_numbers, fill_with_group_median, filter_by_range,
-                                    half_up_mean_cents, median_to_cents, remove_outliers, replace_values,
+                                    half_up_mean_cents, remove_outliers, replace_values,
                                     standardize_text)
 from larder.operators.ordered import fill_forward_backward, interpolate_linear
 from larder.operators.quantiles import exact_quantiles
 from larder.operators.stats import StepLog
 from larder.plans.files import SALES_LINES_CTE
 from larder.plans.inputs import (CURRENT_CUSTOMERS_AGE_CTE, CUSTOMER_VERSION_WITH_AGE, LATEST_ORDERS_CTE,
-                                 current_customers, latest_orders)
+                                 latest_orders)
 from larder.operators.dedupe import latest_per_key
 from larder.sources.api import forecast_readings
 from larder.sources.landing import SALES_FIELDS, parse_lines, type_sales

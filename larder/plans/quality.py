@@ -20,7 +20,7 @@ from larder.plans.files import SALES_LINES_CTE
 from larder.plans.inputs import (CURRENT_CUSTOMERS_AGE_CTE, CUSTOMER_VERSION_WITH_AGE, DEFAULT_AS_OF,
                                  LATEST_ORDERS_CTE, as_timestamp, latest_orders)
 from larder.plans.transforms import ORDER_STATUSES
-from larder.sources.landing import SALES_FIELDS, parse_lines, type_sales
+from larder.sources.landing import SALES_FIELDS, parse_lines
 from larder.sources.tables import read_table
 
 # Cities the business rules accept.

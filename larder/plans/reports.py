@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from larder.functions import text as T
 from larder.functions.dates import month_text
-from larder.operators.dedupe import latest_per_key
 from larder.operators.ordered import global_row_number
 from larder.operators.quantiles import exact_upper_median
 from larder.plans.inputs import (CURRENT_CUSTOMERS_CTE, DEFAULT_AS_OF, LATEST_ORDERS_CTE, LATEST_PRODUCTS_CTE,
-                                 PRODUCT_VERSION, as_timestamp, current_customers, latest_orders, latest_products)
+                                 as_timestamp, current_customers, latest_orders, latest_products)
 from larder.plans.transforms import ORDER_STATUSES
 from larder.sources.tables import read_table
 

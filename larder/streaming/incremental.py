@@ -24,6 +24,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
+LOG_SCHEMA = "source STRING, batch_no INT, rows BIGINT, seconds DOUBLE, rows_per_second DOUBLE"
+
+
 @dataclass
 class Mark:
     source: str
@@ -100,6 +103,8 @@ def run_increments(spark: SparkSession, make_rows: Callable[[], DataFrame], ts:
     store = MarkStore(spark, f"{root}/marks")
     log = []
     for k, cutoff in enumerate(cutoffs, start=1):
-        log.append(extract_increment(make_rows(), ts, store, source, f"{root}/extract", cutoff, k, transform,
-                                     rejects))
+        entry = extract_increment(make_rows(), ts, store, source, f"{root}/extract", cutoff, k, transform, rejects)
+        (spark.createDataFrame([entry], LOG_SCHEMA).write.mode("overwrite")
+         .parquet(f"{root}/log/source={source}/batch_no={k}"))
+        log.append(entry)
     return log

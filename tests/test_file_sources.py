@@ -6,7 +6,6 @@ File contents below are made up for the test.
 import json
 import os
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.plans.files import file_inventory

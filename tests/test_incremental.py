@@ -18,6 +18,7 @@ def test_batches_add_up_and_rerun_repeats_nothing(spark, sf001, scratch):
     orders = read_table(spark, sf001, "shop_orders")
     log = run_increments(spark, lambda: orders, "updated_at", "shop_orders", scratch, CUTS)
     assert log[1]["rows"] == 0
+    assert spark.read.parquet(f"{scratch}/log").count() == len(CUTS)
     store = MarkStore(spark, f"{scratch}/marks")
     assert store.get("shop_orders").run_no == 4
     # a repeated last run (as after a crash before the mark was stored) rewrites its own batch

@@ -6,7 +6,6 @@ Customer rows below are made up for the test.
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from larder.operators.clean import (clamp_values, fill_with_group_median, filter_by_range, handle_missing_values,
                                     remove_outliers, replace_values, standardize_text)

@@ -4,7 +4,6 @@ reloads, snapshots and step counts reconcile with their inputs."""
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from larder.operators.dedupe import latest_per_key
 from larder.operators.stats import StepLog

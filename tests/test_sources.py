@@ -6,7 +6,6 @@ Documents, responses and order texts below are made up for the test.
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from larder.sources.api import crawl_users, crawled_users
 from larder.sources.documents import normalize_payment_docs, raw_staging
