@@ -27,8 +27,8 @@ QUANTITY_BINS = [0, 1, 3, 10, 100]
 QUANTITY_LABELS = ["single", "few", "many", "bulk"]
 
 
-def order_line_details(spark: SparkSession, base: str) -> DataFrame:
-    """Order lines of known orders with features, bins and a scaled amount.
+def order_line_features(spark: SparkSession, base: str) -> DataFrame:
+    """Order lines of known orders with typed columns, features and bins.
 
     Each line takes the order date and total of its order's latest version.
     """
@@ -43,13 +43,21 @@ def order_line_details(spark: SparkSession, base: str) -> DataFrame:
         "is_large_order": F.col("order_total") > 1000,
     })
     lines = categorize_numeric(lines, "total_check", "amount_category", AMOUNT_BINS, AMOUNT_LABELS)
-    lines = categorize_numeric(lines, "quantity", "quantity_category", QUANTITY_BINS, QUANTITY_LABELS)
-    return normalize_minmax(lines, "total_check", "total_check_scaled")
+    return categorize_numeric(lines, "quantity", "quantity_category", QUANTITY_BINS, QUANTITY_LABELS)
+
+
+def order_line_details(spark: SparkSession, base: str) -> DataFrame:
+    """The feature table with the line total scaled to 0..1 (min-max)."""
+    return normalize_minmax(order_line_features(spark, base), "total_check", "total_check_scaled")
 
 
 def monthly_orders(spark: SparkSession, base: str) -> DataFrame:
-    """Order count, quantity, mean price and total per calendar month of order lines."""
-    details = order_line_details(spark, base).withColumnRenamed("unit_price", "price")
+    """Order count, quantity, mean price and total per calendar month of order lines.
+
+    Built from the feature table, not the scaled detail table: the scaling's
+    global min/max would be a cross join Spark cannot drop, costing a pass.
+    """
+    details = order_line_features(spark, base).withColumnRenamed("unit_price", "price")
     monthly = aggregate_data(details, ["order_year", "order_month"], {
         "order_id": "count", "quantity": "sum", "price": "mean", "total_check": "sum"})
     return monthly.select(
