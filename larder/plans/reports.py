@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from larder.functions import text as T
 from larder.functions.dates import month_text
+from larder.operators.dedupe import latest_per_key
 from larder.operators.ordered import global_row_number
 from larder.operators.quantiles import exact_upper_median
 from larder.plans.inputs import (CURRENT_CUSTOMERS_CTE, DEFAULT_AS_OF, LATEST_ORDERS_CTE, LATEST_PRODUCTS_CTE,
@@ -500,3 +501,82 @@ def collection_stats(spark: SparkSession, base: str) -> DataFrame:
     return fb.agg(F.count(F.lit(1)).alias("documents"),
                   F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*fb.columns)))), F.lit(0))
                   .cast("bigint").alias("total_bytes"))
+
+
+def payment_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Per order: paid and refunded amounts from the latest version of each payment
+    document, against the order's latest total; payments of unknown orders too.
+
+    state: 'orphan' (payment without a known order), 'unpaid' (no completed
+    payment), 'paid' (completed amount equals the total), 'under' or 'over'.
+    """
+    from larder.sources.documents import normalize_payment_docs
+    pays = latest_per_key(normalize_payment_docs(read_table(spark, base, "payment_docs")), ["oid"],
+                          ["updated_at", "exported_at"])
+    per = pays.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.coalesce(F.sum(F.when(F.col("status") == "completed", F.col("amount"))), F.lit(0))
+        .cast("decimal(38,2)").alias("paid"),
+        F.coalesce(F.sum(F.when(F.col("status") == "refunded", F.col("amount"))), F.lit(0))
+        .cast("decimal(38,2)").alias("refunded"),
+        F.count_if(F.col("status") == "completed").alias("_completed"))
+    orders = latest_orders(spark, base).select("order_id", F.col("total_amount").alias("order_total"),
+                                               F.lit(True).alias("_known"))
+    j = orders.join(per, "order_id", "full_outer")
+    state = (F.when(F.col("_known").isNull(), "orphan")
+             .when(F.coalesce(F.col("_completed"), F.lit(0)) == 0, "unpaid")
+             .when(F.col("paid") == F.col("order_total"), "paid")
+             .when(F.col("paid") < F.col("order_total"), "under").otherwise("over"))
+    return j.select("order_id", "order_total", F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"),
+                    F.coalesce("paid", F.lit(0)).cast("decimal(38,2)").alias("paid"),
+                    F.coalesce("refunded", F.lit(0)).cast("decimal(38,2)").alias("refunded"), state.alias("state"))
+
+
+def _payment_reconciliation_sql() -> str:
+    from larder.plans.extracts import PAYMENT_DOCS_CTE
+    return f"""
+WITH {LATEST_ORDERS_CTE}, {PAYMENT_DOCS_CTE},
+p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY oid ORDER BY updated_at DESC NULLS LAST,
+        exported_at DESC NULLS LAST, order_id DESC NULLS LAST, amount DESC NULLS LAST) AS rn FROM norm) WHERE rn = 1),
+per AS (SELECT order_id, count(*) AS payments,
+          coalesce(sum(amount) FILTER (WHERE status = 'completed'), 0)::DECIMAL(38,2) AS paid,
+          coalesce(sum(amount) FILTER (WHERE status = 'refunded'), 0)::DECIMAL(38,2) AS refunded,
+          count_if(status = 'completed') AS completed FROM p GROUP BY order_id),
+j AS (SELECT coalesce(o.order_id, per.order_id) AS order_id, o.total_amount AS order_total, o.order_id IS NOT NULL
+        AS known, per.payments, per.paid, per.refunded, per.completed
+      FROM latest_orders o FULL OUTER JOIN per ON o.order_id = per.order_id)
+SELECT order_id, order_total, coalesce(payments, 0)::BIGINT AS payments, coalesce(paid, 0)::DECIMAL(38,2) AS paid,
+       coalesce(refunded, 0)::DECIMAL(38,2) AS refunded,
+       CASE WHEN NOT known THEN 'orphan' WHEN coalesce(completed, 0) = 0 THEN 'unpaid'
+            WHEN paid = order_total THEN 'paid' WHEN paid < order_total THEN 'under' ELSE 'over' END AS state
+FROM j
+"""
+
+
+PAYMENT_RECONCILIATION_SQL = _payment_reconciliation_sql()
+
+
+def session_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Per day: sessions, and sessions that viewed a product, added to cart and bought.
+
+    Redelivered events count once; event types are compared trimmed and lower-cased.
+    Two grouped passes (per session, then per day), each combined map-side.
+    """
+    ev = unique_events(spark, base)
+    t = F.lower(T.strip_ws("event_type"))
+    per = ev.groupBy(F.to_date("event_timestamp").alias("day"), "session_id").agg(
+        F.max((t == "product_view").cast("int")).alias("v"), F.max((t == "add_to_cart").cast("int")).alias("c"),
+        F.max((t == "purchase").cast("int")).alias("p"))
+    return per.groupBy("day").agg(
+        F.count("session_id").alias("sessions"), F.count_if(F.col("v") == 1).alias("viewed"),
+        F.count_if(F.col("c") == 1).alias("carted"), F.count_if(F.col("p") == 1).alias("bought"))
+
+
+SESSION_FUNNEL_SQL = f"""
+WITH e AS (SELECT event_timestamp::DATE AS day, session_id, lower({_TRIM.format("event_type")}) AS t
+           FROM (SELECT DISTINCT * FROM site_events)),
+s AS (SELECT day, session_id, bool_or(t = 'product_view') AS v, bool_or(t = 'add_to_cart') AS c,
+        bool_or(t = 'purchase') AS p FROM e GROUP BY day, session_id)
+SELECT day, count(session_id) AS sessions, count_if(v) AS viewed, count_if(c) AS carted, count_if(p) AS bought
+FROM s GROUP BY day
+"""

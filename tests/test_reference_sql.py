@@ -93,6 +93,8 @@ CASES = [
     (transforms.order_line_detail_table, transforms.ORDER_LINE_DETAILS_SQL),
     (files.sales_line_quarantine, files.SALES_LINE_QUARANTINE_SQL),
     (warehouse.fact_orders_quarantine, warehouse.FACT_ORDERS_QUARANTINE_SQL),
+    (reports.payment_reconciliation, reports.PAYMENT_RECONCILIATION_SQL),
+    (reports.session_funnel, reports.SESSION_FUNNEL_SQL),
 ]
 
 
