@@ -16,6 +16,7 @@ PHONE_PATTERN = r"^\+7\d{10}"
 
 
 def col_of(c) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -25,6 +26,7 @@ def strip_ws(c) -> Column:
 
 
 def empty_to_null(c) -> Column:
+    """Empty text becomes NULL."""
     c = col_of(c)
     return F.when(c != "", c)
 
@@ -45,6 +47,7 @@ def is_valid_email(c) -> Column:
 
 
 def is_valid_phone(c, pattern: str = PHONE_PATTERN) -> Column:
+    """Phone rule, never NULL: the whole value matches ``pattern``; NULL fails."""
     return F.coalesce(full_match(c, pattern), F.lit(False))
 
 

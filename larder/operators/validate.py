@@ -18,6 +18,7 @@ from larder.functions.text import EMAIL_PATTERN, PHONE_PATTERN, full_match
 
 
 def rule(c: Column) -> Column:
+    """A rule that is never NULL: NULL counts as failed."""
     return F.coalesce(c, F.lit(False))
 
 
@@ -27,6 +28,7 @@ def email_rule(column: str) -> Column:
 
 
 def phone_rule(column: str, pattern: str = PHONE_PATTERN) -> Column:
+    """The whole value matches the phone pattern; NULL fails."""
     return rule(full_match(F.col(column), pattern))
 
 
@@ -42,10 +44,12 @@ def range_rule(column: str, min_value=None, max_value=None) -> Column:
 
 
 def allowed_rule(column: str, allowed: Sequence) -> Column:
+    """The value is one of ``allowed`` (exact match); NULL fails."""
     return rule(F.col(column).isin(list(allowed)))
 
 
 def not_null_rule(columns: Sequence[str]) -> Column:
+    """Every listed column is present (not NULL)."""
     cond = F.lit(True)
     for c in columns:
         cond = cond & F.col(c).isNotNull()

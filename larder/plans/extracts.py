@@ -213,6 +213,7 @@ MERGE_SOURCES = ["database", "documents", "api", "files"]
 
 
 def source_frames(spark: SparkSession, base: str) -> dict[str, Callable[[], DataFrame]]:
+    """How to read each source of the multi-source merge (read lazily, so a failing source is caught)."""
     return {
         "database": lambda: read_table(spark, base, "customer_extracts"),
         "documents": lambda: read_table(spark, base, "feedback"),

@@ -19,6 +19,7 @@ SALES_COLUMNS = ["source_file", "line_number"] + SALES_FIELDS
 
 
 def landing_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The table of dropped-file lines."""
     return read_table(spark, base, "landing_lines")
 
 

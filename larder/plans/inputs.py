@@ -46,6 +46,7 @@ def current_customers(spark: SparkSession, base: str, with_age: bool = False) ->
 
 
 def as_timestamp(value) -> F.Column:
+    """A Python datetime as a zone-free timestamp literal."""
     return F.lit(value).cast("timestamp_ntz")
 
 

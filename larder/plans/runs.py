@@ -102,6 +102,7 @@ def upsert_daily_analytics(spark: SparkSession, base: str, table_root: str) -> s
 
 
 def write_forecast_summary(spark: SparkSession, base: str, path: str) -> None:
+    """Write the per-city forecast summary as JSON."""
     extracts.forecast_summary(spark, base).write.mode("overwrite").json(path)
 
 
@@ -163,6 +164,7 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> int:
 
 
 def spark_rows(spark: SparkSession, path: str) -> int:
+    """Rows of a written Parquet table, read back."""
     return spark.read.parquet(path).count()
 
 
@@ -183,6 +185,7 @@ def clean_orders_run(spark: SparkSession, base: str, out: str) -> list[dict]:
 
 
 def clean_products_run(spark: SparkSession, base: str, out: str) -> list[dict]:
+    """Write the cleaned product table; return rows in, out and removed per step."""
     from larder.plans.cleaning import clean_product_table
     log = StepLog()
     clean_product_table(read_table(spark, base, "products"), log).write.mode("overwrite").parquet(out)

@@ -25,6 +25,7 @@ RETRYABLE = "http_status = 429 OR http_status BETWEEN 500 AND 599"
 
 
 def parses(body) -> F.Column:
+    """True when the text parses as JSON."""
     return F.try_parse_json(body).isNotNull()
 
 

@@ -25,6 +25,7 @@ PAYMENT_DOC_SCHEMA = (
 
 
 def parses(text: Column) -> Column:
+    """True when the text parses as JSON."""
     return F.try_parse_json(text).isNotNull()
 
 

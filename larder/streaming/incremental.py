@@ -29,6 +29,7 @@ LOG_SCHEMA = "source STRING, batch_no INT, rows BIGINT, seconds DOUBLE, rows_per
 
 @dataclass
 class Mark:
+    """A stored high-water mark: the greatest time read and the run that read it."""
     source: str
     value: dt.datetime | None
     run_no: int

@@ -84,4 +84,5 @@ def read_state(spark: SparkSession, target: str, keys: Sequence[str], order: Seq
 
 
 def read_sink(spark: SparkSession, target: str) -> DataFrame:
+    """Everything a batch sink has written, without the batch column."""
     return spark.read.parquet(target).drop("batch_id")
