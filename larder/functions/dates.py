@@ -61,3 +61,12 @@ def whole_seconds_between(start, end) -> Column:
     """Whole seconds from ``start`` to ``end``, rounded down (negative when end is earlier)."""
     micros = F.unix_micros(col_of(end).cast("timestamp")) - F.unix_micros(col_of(start).cast("timestamp"))
     return F.floor(micros / F.lit(1_000_000)).cast("bigint")
+
+
+def ntz_literal(value) -> Column:
+    """A zone-free timestamp literal from a datetime or text, independent of the
+    Python process's time zone (the value is passed as text)."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions import text as T
+from larder.functions.dates import ntz_literal
 from larder.operators.dedupe import latest_per_key
 from larder.plans.cleaning import FORECAST_READINGS_CTE
 from larder.plans.files import SALES_LINES_CTE
@@ -235,7 +236,7 @@ def merge_sources(frames: dict[str, Callable[[], DataFrame]], extracted_at) -> t
         except Exception as exc:
             errors[name] = str(exc).splitlines()[0][:200]
             continue
-        tagged = df.withColumns({"source": F.lit(name), "extracted_at": F.lit(extracted_at).cast("timestamp_ntz")})
+        tagged = df.withColumns({"source": F.lit(name), "extracted_at": ntz_literal(extracted_at)})
         merged = tagged if merged is None else merged.unionByName(tagged, allowMissingColumns=True)
     return merged, errors
 

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.dates import ntz_literal
 from larder.operators.dedupe import latest_per_key
 from larder.sources.tables import read_table
 
@@ -47,7 +48,7 @@ def current_customers(spark: SparkSession, base: str, with_age: bool = False) ->
 
 def as_timestamp(value) -> F.Column:
     """A Python datetime as a zone-free timestamp literal."""
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz_literal(value)
 
 
 def _desc(cols) -> str:

@@ -14,7 +14,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.dates import iso_utc_to_ntz
+from larder.functions.dates import iso_utc_to_ntz, ntz_literal
 from larder.operators.parallel import spread
 
 PAYMENT_DOC_SCHEMA = (
@@ -77,4 +77,4 @@ def raw_staging(rows: DataFrame, source_name: str, source_type: str, extracted_a
                         {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
                          "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
     return rows.select(F.lit(source_name).alias("source_name"), F.lit(source_type).alias("source_type"),
-                       F.lit(extracted_at).cast("timestamp_ntz").alias("extracted_at"), payload.alias("payload"))
+                       ntz_literal(extracted_at).alias("extracted_at"), payload.alias("payload"))

@@ -23,6 +23,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.dates import ntz_literal
+
 
 LOG_SCHEMA = "source STRING, batch_no INT, rows BIGINT, seconds DOUBLE, rows_per_second DOUBLE"
 
@@ -71,9 +73,9 @@ def extract_increment(rows: DataFrame, ts: str, store: MarkStore, source: str, o
     log entry: rows read, seconds and rows per second.
     """
     mark = store.get(source)
-    cond = F.col(ts) <= F.lit(cutoff).cast("timestamp_ntz")
+    cond = F.col(ts) <= ntz_literal(cutoff)
     if mark.value is not None:
-        cond = cond & (F.col(ts) > F.lit(mark.value).cast("timestamp_ntz"))
+        cond = cond & (F.col(ts) > ntz_literal(mark.value))
     batch = rows.where(cond)
     obs = Observation(f"extract_{source}_{batch_no}")
     batch = batch.observe(obs, F.count(F.lit(1)).alias("rows"), F.max(ts).alias("max_ts"))
