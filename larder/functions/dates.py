@@ -57,10 +57,20 @@ def iso_utc_to_ntz(c) -> Column:
     return t.try_cast("timestamp_ntz")
 
 
+def micros_between(start, end) -> Column:
+    """Microseconds from ``start`` to ``end`` of zone-free timestamps (wall-clock
+    difference, whatever the session time zone)."""
+    return F.timestamp_diff("MICROSECOND", col_of(start), col_of(end))
+
+
+def epoch_micros(c) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-free timestamp."""
+    return micros_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+
+
 def whole_seconds_between(start, end) -> Column:
     """Whole seconds from ``start`` to ``end``, rounded down (negative when end is earlier)."""
-    micros = F.unix_micros(col_of(end).cast("timestamp")) - F.unix_micros(col_of(start).cast("timestamp"))
-    return F.floor(micros / F.lit(1_000_000)).cast("bigint")
+    return F.floor(micros_between(start, end) / F.lit(1_000_000)).cast("bigint")
 
 
 def ntz_literal(value) -> Column:

@@ -28,8 +28,11 @@ def _numeric_key(df: DataFrame, name: str, descending: bool = False) -> Column:
     """
     dtype = df.schema[name].dataType
     c = F.col(name)
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        key = F.unix_micros(c.cast("timestamp")).cast("double")
+    if isinstance(dtype, T.TimestampNTZType):
+        from larder.functions.dates import epoch_micros
+        key = epoch_micros(c).cast("double")
+    elif isinstance(dtype, T.TimestampType):
+        key = F.unix_micros(c).cast("double")
     elif isinstance(dtype, T.DateType):
         key = F.unix_date(c).cast("double")
     elif isinstance(dtype, T.NumericType):

@@ -598,6 +598,8 @@ def approx_profile_of(df: DataFrame, skip=("metadata",), lg_k: int = 14, accurac
     code small, and each column's sketch is combined map-side.
     """
     from pyspark.sql import types as TT
+
+    from larder.functions.dates import epoch_micros
     cols = [c for c in df.columns if c not in skip]
     kinds = {}
     for f in df.schema.fields:
@@ -613,7 +615,7 @@ def approx_profile_of(df: DataFrame, skip=("metadata",), lg_k: int = 14, accurac
     def number(c):
         k = kinds.get(c)
         if k == "ts":
-            return F.unix_micros(F.col(c).cast("timestamp")).cast("double")
+            return epoch_micros(F.col(c).cast("timestamp_ntz")).cast("double")
         if k == "date":
             return F.unix_date(F.col(c)).cast("double")
         if k in ("int", "num"):
@@ -632,7 +634,8 @@ def approx_profile_of(df: DataFrame, skip=("metadata",), lg_k: int = 14, accurac
     for c, k in kinds.items():
         if c not in cols:
             continue
-        shown = {"ts": F.timestamp_micros(m.cast("bigint")).cast("timestamp_ntz").cast("string"),
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        shown = {"ts": F.timestamp_add("MICROSECOND", m.cast("bigint"), epoch).cast("string"),
                  "date": F.date_from_unix_date(m.cast("int")).cast("string"),
                  "int": m.cast("bigint").cast("string"), "num": m.cast("string")}[k]
         text = F.when(F.col("column_name") == c, shown).otherwise(text)

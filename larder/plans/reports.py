@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions import text as T
-from larder.functions.dates import month_text
+from larder.functions.dates import micros_between, month_text
 from larder.operators.dedupe import latest_per_key
 from larder.operators.ordered import global_row_number
 from larder.operators.quantiles import exact_upper_median
@@ -307,8 +307,7 @@ def delivery_kpis(spark: SparkSession, base: str) -> DataFrame:
     d = read_table(spark, base, "deliveries")
     ok_time = (F.col("status") == "delivered") & F.col("delivery_time").isNotNull() \
         & (F.col("delivery_time") >= F.col("pickup_time"))
-    minutes = (F.unix_micros(F.col("delivery_time").cast("timestamp"))
-               - F.unix_micros(F.col("pickup_time").cast("timestamp"))) / 60_000_000.0
+    minutes = micros_between("pickup_time", "delivery_time") / 60_000_000.0
     out = d.groupBy(F.to_date("pickup_time").alias("day")).agg(
         F.count(F.lit(1)).alias("deliveries"), F.count_if(F.col("status") == "delivered").alias("delivered"),
         F.avg(F.when(ok_time, minutes)).alias("avg_minutes"))
