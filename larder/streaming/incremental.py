@@ -45,6 +45,8 @@ class MarkStore:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        # An empty entry (rewritten idempotently) keeps the store readable before the first mark.
+        spark.createDataFrame([], self.SCHEMA).write.mode("overwrite").parquet(f"{self.root}/entry=none")
 
     def get(self, source: str) -> Mark:
         """The stored mark of ``source``; none yet means a full read."""
