@@ -39,15 +39,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     When the session names none (a local run or a test), a private folder is
-    created and registered as the checkpoint folder, so that later calls agree.
+    created. Either way the folder is registered as the checkpoint folder of the
+    Spark context, so that ``DataFrame.checkpoint`` uses it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="larder-ckpt-")
+        root = current.rsplit("/", 1)[0] if current else tempfile.mkdtemp(prefix="larder-ckpt-")
+    if not current:
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
