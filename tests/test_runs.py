@@ -89,3 +89,29 @@ def test_more_runs(spark, sf001, scratch):
     q1 = runs.insert_customers_snapshot(spark, c, f"{scratch}/customers")
     q2 = runs.insert_customers_snapshot(spark, c, f"{scratch}/customers")
     assert spark.read.parquet(q1).count() == spark.read.parquet(q2).count()
+
+
+def test_schema_findings_merge_writes_and_stats(spark, sf001, scratch):
+    from larder.operators.validate import schema_findings
+    df = read_table(spark, sf001, "customer_extracts")
+    found = schema_findings(df, ["customer_id", "email", "loyalty_tier"], {"age": "int", "email": "bigint"})
+    assert {(f["column"], f["severity"]) for f in found} == {("loyalty_tier", "error"), ("email", "warning")}
+    outcomes = {r["source"]: (r["records"], r["status"])
+                for r in runs.write_merged_sources(spark, sf001, f"{scratch}/merged").collect()}
+    merged = spark.read.parquet(f"{scratch}/merged")
+    assert merged.count() == outcomes["total"][0]
+    assert {r["source"] for r in merged.select("source").distinct().collect()} == {"database", "documents", "api",
+                                                                                   "files"}
+    runs.write_forecast_summary(spark, sf001, f"{scratch}/forecast")
+    assert spark.read.json(f"{scratch}/forecast").count() > 0
+    stats = runs.timed_extraction_stats(spark, sf001)
+    assert stats["rows"] == read_table(spark, sf001, "site_events").count() and len(stats["columns"]) == 11
+
+
+def test_failing_source_is_reported_not_raised(spark, sf001):
+    from larder.plans import extracts
+    frames = extracts.source_frames(spark, sf001)
+    frames["api"] = lambda: read_table(spark, f"{sf001}/missing-folder", "api_responses")
+    merged, errors = extracts.merge_sources(frames, dt.datetime(2025, 1, 1))
+    out = {r["source"]: r["status"] for r in extracts.source_outcomes(spark, merged, errors).collect()}
+    assert out["api"] == "error" and out["database"] == "success" and out["total"] == "success"
