@@ -49,14 +49,20 @@ def _default_parts(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _sampled_bounds(df: DataFrame, order_cols: Sequence[str], parts: int, per_part: int = 64) -> list:
+# Below this many rows one range is enough: its window then holds a bounded,
+# counted number of rows, and the sampling pass is skipped.
+SINGLE_RANGE_ROWS = 100_000
+
+
+def _sampled_bounds(df: DataFrame, order_cols: Sequence[str], parts: int, per_part: int = 64,
+                    single_range_rows: int = 0) -> list:
     """Up to ``parts - 1`` boundary rows of the whole order key, from a sorted sample.
 
     The sample is sorted by Spark and read back as text (bounded by
     ``parts * per_part`` rows), so the bounds compare exactly as Spark orders.
     """
     n = df.count()
-    if n == 0 or parts <= 1:
+    if n == 0 or parts <= 1 or n <= single_range_rows:
         return []
     fraction = min(1.0, parts * per_part / n)
     key = df.select(*order_cols).sample(fraction=fraction, seed=17)
@@ -76,12 +82,14 @@ def with_order_bucket(df: DataFrame, order_cols: Sequence[str], parts: int | Non
     Ascending: the bounds are rows of the whole order key taken from a sorted
     sample, and a row's bucket is the number of bounds below it (struct
     comparison, NULL first), so heavy ties in the first column are split by the
-    later ones. Descending on the first column: bounds are approximate
+    later ones. Without an explicit ``parts``, an input of at most
+    ``SINGLE_RANGE_ROWS`` rows (counted) stays one range. Descending on the first column: bounds are approximate
     quantiles of a numeric key of that column; NULLs get bucket 0.
     """
+    single = 0 if parts else SINGLE_RANGE_ROWS
     parts = parts or _default_parts(df)
     if not descending:
-        bounds = _sampled_bounds(df, order_cols, parts)
+        bounds = _sampled_bounds(df, order_cols, parts, single_range_rows=single)
         types = {c: df.schema[c].dataType for c in order_cols}
         row_key = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(order_cols)])
         if not bounds:
