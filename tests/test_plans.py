@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from larder.operators import ordered
 from larder.plans import cleaning, extracts, quality, reports, transforms, warehouse
 
 
@@ -35,10 +36,16 @@ def test_no_python_in_plan(spark, sf001, job):
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapGroupsInPandas", p)
 
 
-def test_fill_windows_are_partitioned_by_range(spark, sf001):
-    p = plan_text(cleaning.fill_event_country(spark, sf001))
+def test_fill_windows_are_partitioned_by_range(spark, sf001, monkeypatch):
+    # Inputs above the single-range threshold are split into ranges; a zero
+    # threshold puts the small test table on that path.
+    small = cleaning.fill_event_country(spark, sf001)
+    monkeypatch.setattr(ordered, "SINGLE_RANGE_ROWS", 0)
+    ranged = cleaning.fill_event_country(spark, sf001)
+    p = plan_text(ranged)
     big_windows = [line for line in p.splitlines() if "Window [" in line and "event_timestamp" in line]
     assert big_windows and all("[_bucket" in line for line in big_windows)
+    assert small.exceptAll(ranged).count() == 0 and ranged.exceptAll(small).count() == 0
 
 
 def test_latest_versions_aggregate_map_side(spark, sf001):
