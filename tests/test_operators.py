@@ -64,6 +64,8 @@ def test_encode_categories_with_flags(spark):
     out = {r["id"]: r for r in encode_categories(df, "c", "code", one_hot=True).collect()}
     assert (out[1]["code"], out[2]["code"], out[3]["code"]) == (1, 0, None)
     assert out[1]["c_b"] == 1 and out[2]["c_b"] == 0
+    with pytest.raises(ValueError):
+        encode_categories(df, "c", "code", one_hot=True, max_one_hot=1)
 
 
 def test_missing_value_strategies_in_order(spark):
