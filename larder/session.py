@@ -38,12 +38,15 @@ def build_session(master: str = "local[*]", app: str = "larder",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test), a private folder is
-    created. Either way the folder is registered as the checkpoint folder of the
-    Spark context, so that ``DataFrame.checkpoint`` uses it.
+    When the session names none, a local run (a test) gets a private folder; a
+    cluster run must name a shared one, since a machine-local folder is not
+    seen by the other executors. Either way the folder is registered as the
+    checkpoint folder of the Spark context, so that ``DataFrame.checkpoint`` uses it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
+    if not root and not current and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     if not root:
         root = current.rsplit("/", 1)[0] if current else tempfile.mkdtemp(prefix="larder-ckpt-")
     if not current:
