@@ -2,7 +2,8 @@
 
 * ``ingest_unique_events``: files of events as they land; a redelivered
   event_id is dropped by a stateful deduplication (state in the checkpoint);
-  event time plays no part, so late events are kept.
+  event time plays no part, so late events are kept, unless a redelivery
+  horizon lets state expire behind a watermark.
 * ``maintain_latest_state``: a current-state table from a stream of change
   rows; a streaming aggregation keeps the latest version per key (greatest by
   an ordering tuple), so arrival order and batching do not matter.
@@ -51,10 +52,26 @@ def _batch_sink(target: str):
 
 
 def ingest_unique_events(events: DataFrame, key: str, target: str, checkpoint: str,
-                         available_now: bool = True):
-    """Start the deduplicating ingestion; returns the running query."""
+                         available_now: bool = True, event_time: str | None = None,
+                         redelivery_horizon: str | None = None):
+    """Start the deduplicating ingestion; returns the running query.
+
+    By default every key seen stays in state, so a redelivery is dropped however
+    late it comes. When the producer only redelivers within a known time
+    (``redelivery_horizon``, e.g. ``"2 days"``, on the ``event_time`` column),
+    state expires behind a watermark of that delay instead; events arriving
+    further behind the newest event time than the horizon are then dropped as late.
+    """
     use_disk_state(events.sparkSession)
-    deduped = events.dropDuplicates([key])
+    if redelivery_horizon:
+        if not event_time:
+            raise ValueError("a redelivery horizon needs the event time column")
+        # Watermarks need a zoned timestamp; a cast copy keeps the order and the gaps.
+        timed = events.withColumn("_event_time", F.col(event_time).cast("timestamp"))
+        deduped = (timed.withWatermark("_event_time", redelivery_horizon)
+                   .dropDuplicatesWithinWatermark([key]).drop("_event_time"))
+    else:
+        deduped = events.dropDuplicates([key])
     w = (deduped.writeStream.outputMode("append").foreachBatch(_batch_sink(target))
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")

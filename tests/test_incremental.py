@@ -4,6 +4,8 @@ source, restarts neither lose nor repeat rows."""
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from larder.plans.inputs import ORDER_VERSION
@@ -57,6 +59,27 @@ def test_event_stream_restart_and_duplicates(spark, sf001, scratch):
     assert got.groupBy("event_id").count().where("count > 1").count() == 0
 
 
+def test_event_stream_with_redelivery_horizon(spark, sf001, scratch):
+    events = read_table(spark, sf001, "site_events")
+    src = f"{scratch}/landing"
+    os.makedirs(src)
+    staged = f"{scratch}/staged"
+    # every event delivered twice, the copies in time order across files
+    twice = events.unionByName(events)
+    for f in _split_files(spark, twice.repartitionByRange(4, "event_timestamp").sortWithinPartitions("event_timestamp"),
+                          staged, 4):
+        os.link(f"{staged}/{f}", f"{src}/{f}")
+    stream = file_stream(spark, src, events.schema, files_per_batch=1)
+    q = ingest_unique_events(stream, "event_id", f"{scratch}/out", f"{scratch}/ckpt",
+                             event_time="event_timestamp", redelivery_horizon="36500 days")
+    q.awaitTermination()
+    got = read_sink(spark, f"{scratch}/out")
+    assert got.count() == events.select("event_id").distinct().count()
+    assert got.groupBy("event_id").count().where("count > 1").count() == 0
+    with pytest.raises(ValueError):
+        ingest_unique_events(stream, "event_id", f"{scratch}/out2", f"{scratch}/ckpt2", redelivery_horizon="1 day")
+
+
 def test_order_state_ignores_arrival_order(spark, sf001, scratch):
     orders = read_table(spark, sf001, "shop_orders")
     src = f"{scratch}/changes"
