@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from larder.functions import text as T
 from larder.operators.dedupe import latest_per_key
+from larder.operators.quantiles import exact_group_quantiles
 from larder.operators.stats import column_null_stats
 from larder.operators.validate import (email_rule, not_null_rule, phone_rule, range_rule, rule, unique_rule,
                                        validation_report, with_key_counts)
@@ -415,7 +416,10 @@ def data_profile_of(df: DataFrame, top: int = 5) -> DataFrame:
     stats = long.groupBy("column_name").agg(
         F.count("s").alias("non_null"), F.count_if(F.col("s").isNull()).alias("missing"),
         F.count_distinct("s").alias("distinct"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"),
-        F.min("x").alias("min"), F.max("x").alias("max"), F.percentile("x", 0.5).alias("median"))
+        F.min("x").alias("min"), F.max("x").alias("max"))
+    # Medians from distributed ranks: a column's values never sit in one buffer.
+    medians = exact_group_quantiles(long, ["column_name"], "x", [0.5], prefix="median")
+    stats = stats.join(medians.withColumnRenamed("median0", "median"), "column_name", "left")
     counts = (long.where(F.col("column_name").isin(sorted(text)) & F.col("s").isNotNull())
               .groupBy("column_name", "s").agg(F.count(F.lit(1)).alias("n")))
     w = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("s").asc())
