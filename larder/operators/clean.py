@@ -29,11 +29,6 @@ def half_up_mean_cents(c: Column) -> Column:
     return (whole.cast("decimal(38,0)") / F.lit(100)).cast("decimal(38,2)")
 
 
-def median_to_cents(c: Column) -> Column:
-    """Aggregate: interpolated median rounded half-up to cents (NULL without values)."""
-    return F.round(F.percentile(c, 0.5).cast("decimal(24,3)"), 2).cast("decimal(22,2)")
-
-
 def handle_missing_values(df: DataFrame, strategies: Mapping[str, str],
                           order_by: Sequence[str] | None = None) -> DataFrame:
     """Fill or drop NULLs per column, strategies applied in the given order:
@@ -73,9 +68,14 @@ def handle_missing_values(df: DataFrame, strategies: Mapping[str, str],
 
 def fill_with_group_median(df: DataFrame, column: str, group: str, round_cents: bool = True) -> DataFrame:
     """Fill NULLs of ``column`` with the interpolated median of its group (NULL if the
-    group has no values)."""
-    agg = median_to_cents(F.col(column)) if round_cents else F.percentile(F.col(column), 0.5)
-    med = df.groupBy(group).agg(agg.alias("_gmed"))
+    group has no values; rows without a group stay unfilled), rounded half-up to cents when ``round_cents``.
+
+    The medians come from distributed ranks, so a group holding most of the
+    rows is not gathered into one task."""
+    from larder.operators.quantiles import exact_group_quantiles
+    q = F.col("q0")
+    med = exact_group_quantiles(df, [group], column, [0.5]).select(
+        group, (F.round(q.cast("decimal(24,3)"), 2).cast("decimal(22,2)") if round_cents else q).alias("_gmed"))
     dtype = df.schema[column].dataType
     return (df.join(med, group, "left")
             .withColumn(column, F.coalesce(F.col(column), F.col("_gmed").cast(dtype))).drop("_gmed"))
