@@ -422,8 +422,16 @@ def data_profile_of(df: DataFrame, top: int = 5) -> DataFrame:
     stats = stats.join(medians.withColumnRenamed("median0", "median"), "column_name", "left")
     counts = (long.where(F.col("column_name").isin(sorted(text)) & F.col("s").isNotNull())
               .groupBy("column_name", "s").agg(F.count(F.lit(1)).alias("n")))
-    w = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("s").asc())
-    tops = (counts.withColumn("r", F.row_number().over(w)).where(F.col("r") <= top)
+    # Top values in two steps: the top per (column, hash slice of the values),
+    # then the top of those slices' survivors, so a column with very many
+    # distinct values is never sorted in one task. Exact: the overall top
+    # values are among the top values of their slices.
+    slices = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    by_count = [F.col("n").desc(), F.col("s").asc()]
+    ws = Window.partitionBy("column_name", F.pmod(F.xxhash64("s"), F.lit(slices))).orderBy(*by_count)
+    survivors = counts.withColumn("r", F.row_number().over(ws)).where(F.col("r") <= top).drop("r")
+    w = Window.partitionBy("column_name").orderBy(*by_count)
+    tops = (survivors.withColumn("r", F.row_number().over(w)).where(F.col("r") <= top)
             .groupBy("column_name").agg(F.array_sort(F.collect_list(F.struct("r", "s"))).alias("t"))
             .select("column_name", F.transform("t", lambda e: e["s"]).alias("top_values")))
     types = df.sparkSession.createDataFrame(

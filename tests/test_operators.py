@@ -12,6 +12,7 @@ from larder.operators.clean import (clamp_values, fill_with_group_median, filter
 from larder.operators.transform import (aggregate_data, categorize_numeric, convert_types, encode_categories,
                                         normalize_minmax, normalize_zscore, pivot_data, split_column)
 from larder.operators.validate import email_rule, range_rule, referential_rule, validation_report
+from larder.plans import quality
 from larder.plans.quality import classify_and_repair, quality_report_of, weighted_quality
 
 
@@ -137,3 +138,19 @@ def test_empty_table_rates_are_zero(spark):
     assert (w["completeness"], w["uniqueness"], w["validity"], w["grade"]) == (0.0, 0.0, 0.0, "BAD")
     q = {(r["metric"], r["column_name"]): r["value"] for r in quality_report_of(df).collect()}
     assert q[("rows", None)] == 0.0 and q[("completeness", "email")] == 0.0
+
+
+def test_profile_top_values_and_medians_by_brute_force(spark):
+    import random
+    from collections import Counter
+    from statistics import median
+    rnd = random.Random(5)
+    # many distinct text values with tied counts, a heavy value, NULLs
+    words = [f"w{rnd.randint(0, 400)}" for _ in range(1500)] + ["heavy"] * 40 + [None] * 7
+    nums = [rnd.choice([None, rnd.randint(-50, 50)]) for _ in words]
+    df = spark.createDataFrame(list(zip(words, nums)), "t string, x int")
+    got = {r["column_name"]: r for r in quality.data_profile_of(df, top=5).collect()}
+    counts = Counter(w for w in words if w is not None)
+    want_top = [w for w, _ in sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:5]]
+    assert got["t"]["top_values"] == want_top and got["t"]["distinct"] == len(counts)
+    assert got["x"]["median"] == median([v for v in nums if v is not None])
