@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "larder",
@@ -55,13 +54,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the checkpoint root for one job run."""
-    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    """A fresh, unique path under the checkpoint root for one job run (the first writer creates it)."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """Like ``work_dir``, for data that only this application reads: the folder is
+    removed when the application ends."""
+    path = work_dir(spark, name)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(target)
+    files.deleteOnExit(target)
     return path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a compressed table in a scratch folder and read it back: cuts the
+    lineage like a checkpoint, and keeps column pruning for the passes that follow."""
+    path = f"{scratch_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df):
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared checkpoint
     folder, so several passes over it do not recompute its inputs."""
