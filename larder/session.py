@@ -73,7 +73,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a compressed table in a scratch folder and read it back: cuts the
     lineage like a checkpoint, and keeps column pruning for the passes that follow."""
     path = f"{scratch_dir(df.sparkSession, name)}/table"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
