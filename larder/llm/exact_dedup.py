@@ -19,6 +19,7 @@ from larder.session import scratch_dir, stored
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
 }
@@ -95,12 +96,12 @@ def regroup_unequal(content: DataFrame, state: DataFrame, text_col: str) -> Data
     """Compare each hit with the retained text; rows of digests under which different
     texts met are grouped anew by their bytes: ``row``, ``own_first``, ``own_n``."""
     hits = state.filter("n > 1").select("digest", F.col("first.row").alias("keeper_row"))
-    members = content.join(hits, "digest").select(
-        "digest", "row", "id", "keeper_row", normalized_text(F.col(f"doc.`{text_col}`")).alias("text"))
+    members = stored(content.join(hits, "digest").select(
+        "digest", "row", "id", "keeper_row", normalized_text(F.col(f"doc.`{text_col}`")).alias("text")), "digest-hits")
     retained = members.filter("row = keeper_row").select(F.col("digest").alias("d"), F.col("text").alias("retained"))
     unequal = members.join(retained, F.col("digest") == F.col("d")).filter("text != retained").select("digest").distinct()
     unequal = stored(unequal, "digest-collisions")
-    mixed = members.join(F.broadcast(unequal) if unequal.isEmpty() else unequal, "digest", "left_semi")
+    mixed = members.join(unequal, "digest", "left_semi")
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("own_first")
     texts = mixed.groupBy("digest", "text").agg(first, F.count("*").alias("own_n"))
     return mixed.join(texts, ["digest", "text"]).select("row", "own_first", "own_n")
