@@ -86,8 +86,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.concat(F.lit("urn:page:"), F.col("page_id").cast("string")).alias("record_id"), F.lit("response").alias("record_type"), "url",
         F.lit(None).cast("string").alias("refers_to"), warc.payload_digest(payload).alias("payload_digest"), payload.alias("payload"))
     number = lambda column: F.substring_index(column, ":", -1).cast("bigint")
-    warc.write_archives(pages, f"{root}/captured", warc.archives_for(table.select("html")))
-    warc.deduplicate_archives(spark, f"{root}/captured", f"{root}/deduplicated", order=number("record_id"))
+    per_archive = warc.records_per_archive(table.select("html"))
+    warc.write_archives(pages, f"{root}/captured", per_archive)
+    warc.deduplicate_archives(spark, f"{root}/captured", f"{root}/deduplicated", per_archive, order=number("record_id"))
     return warc.with_originals(warc.read_archives(spark, f"{root}/deduplicated")).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"), "url")
 

@@ -32,9 +32,10 @@ def payload_digest(payload: Column) -> Column:
     return F.concat(*letters)
 
 
-def write_archives(records: DataFrame, path: str, archives: int) -> None:
-    """Write records (the columns of ``RECORD``) as that many gzip-compressed WARC files.
-    A NULL payload is written as empty, a NULL URL or reference without its header."""
+def write_archives(records: DataFrame, path: str, per_archive: int) -> None:
+    """Write records (the columns of ``RECORD``) as gzip-compressed WARC files of at most
+    ``per_archive`` records, without moving them. A NULL payload is written as empty, a
+    NULL URL or reference without its header."""
     header = F.concat_ws(
         "\r\n", F.lit("WARC/1.1"), F.concat(F.lit("WARC-Type: "), "record_type"), F.concat(F.lit("WARC-Record-ID: <"), "record_id", F.lit(">")),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]", "")),
@@ -43,12 +44,13 @@ def write_archives(records: DataFrame, path: str, archives: int) -> None:
         F.when(F.col("record_type") == "revisit", F.lit(f"WARC-Profile: {REVISIT_PROFILE}")),
         F.concat(F.lit("Content-Length: "), F.coalesce(F.octet_length("payload"), F.lit(0)).cast("string")))
     value = F.concat(header, F.lit("\r\n\r\n"), F.coalesce(F.col("payload").cast("string"), F.lit("")), F.lit("\r\n\r"))
-    records.repartition(archives, "record_id").select(value.alias("value")).write.option("compression", "gzip").text(path)
+    records.select(value.alias("value")).write.option("maxRecordsPerFile", per_archive).option("compression", "gzip").text(path)
 
 
-def archives_for(payload: DataFrame) -> int:
-    """How many archives of about ``ARCHIVE_BYTES`` the texts or bytes of a single column fill."""
-    return 1 + (payload.agg(F.sum(F.octet_length(payload[payload.columns[0]]))).first()[0] or 0) // ARCHIVE_BYTES
+def records_per_archive(payloads: DataFrame) -> int:
+    """How many of the texts or bytes of a single column fill ``ARCHIVE_BYTES`` on average."""
+    sizes = payloads.agg(F.count("*").alias("n"), F.sum(F.octet_length(payloads[payloads.columns[0]])).alias("bytes")).first()
+    return max(1, ARCHIVE_BYTES * sizes.n // max(1, sizes.bytes or 0))
 
 
 def parse_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +98,7 @@ def resolve_revisits(records: DataFrame, order: Column, least_bytes: int = 0) ->
         "record_id", F.when(again, "revisit").otherwise("response").alias("new_type"), F.when(again, F.col("original")).alias("new_refers_to"))
 
 
-def deduplicate_archives(spark: SparkSession, source: str, target: str, order: Column | None = None, least_bytes: int = 0) -> None:
+def deduplicate_archives(spark: SparkSession, source: str, target: str, per_archive: int, order: Column | None = None, least_bytes: int = 0) -> None:
     """Read the archives in ``source`` and write them to ``target`` with each payload once:
     repeated ones become revisit records, and all headers are written afresh."""
     records = read_archives(spark, source)
@@ -104,8 +106,7 @@ def deduplicate_archives(spark: SparkSession, source: str, target: str, order: C
     fresh = records.join(resolved, "record_id").withColumns({
         "record_type": F.col("new_type"), "refers_to": F.col("new_refers_to"),
         "payload": F.when(F.col("new_type") == "response", F.col("payload"))})
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(source).select("path").count()
-    write_archives(fresh, target, files)
+    write_archives(fresh, target, per_archive)
 
 
 def with_originals(records: DataFrame) -> DataFrame:
