@@ -80,9 +80,9 @@ def link_lines(lines: DataFrame, edits: int = 2, percent: int = 20) -> DataFrame
     """Pairs of distinct lines (``key``, ``line``) that are near: ``a``, ``b`` and ``distance``,
     at most ``edits`` and at most ``percent`` % of the letters of the longer line."""
     sized = lines.withColumn("length", F.length("line")).filter(F.col("length") * percent >= 100)
-    index = sized.filter(F.col("length") > edits).select(F.col("key").alias("a"), F.col("length").alias("a_length"), F.explode(index_keys(F.col("line"), F.col("length"), edits)).alias("part"))
-    probes = sized.select(F.col("key").alias("b"), F.col("length").alias("b_length"), F.explode(probe_keys(F.col("line"), F.col("length"), edits)).alias("part"))
-    pairs = stored(index.join(probes, "part").filter("a_length < b_length or a < b").select("a", "b").distinct(), "line-pairs")
+    index = sized.filter(F.col("length") > edits).select(F.col("key").alias("a"), F.explode(index_keys(F.col("line"), F.col("length"), edits)).alias("part"))
+    probes = sized.select(F.col("key").alias("b"), F.explode(probe_keys(F.col("line"), F.col("length"), edits)).alias("part"))
+    pairs = stored(index.join(probes, "part").filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     involved = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
     texts = stored(sized.join(involved, "key").select("key", F.split("line", "").alias("letters")), "line-texts")
     verified = pairs.join(texts.toDF("a", "a_letters"), "a").join(texts.toDF("b", "b_letters"), "b").withColumn(
@@ -99,11 +99,13 @@ def find_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     rows = docs.select(docs[id_col].alias("id"), F.posexplode(F.split(docs[text_col], "\n")).alias("place", "raw"))
     rows = rows.select("id", (F.col("place") + 1).alias("line_number"), F.regexp_replace("raw", r"^\s+|\s+$", "").alias("line")).filter("line != ''")
-    lines = stored(rows.withColumn("key", F.monotonically_increasing_id()), "lines")
-    classes = stored(lines.groupBy("line").agg(F.min("key").alias("key")), "line-classes")
+    rows = rows.withColumns({"key": F.monotonically_increasing_id(), "digest": F.unhex(F.md5("line"))})
+    lines = stored(rows, "lines")
+    firsts = lines.groupBy("digest").agg(F.min("key").alias("class_id"))
+    classes = stored(lines.select("line", "key").groupBy("line").agg(F.min("key").alias("key")), "line-classes")
     links = stored(link_lines(classes, edits), "line-links")
     near = links.select(F.col("a").alias("class_id"), F.col("b").alias("other")).union(links.select("b", "a"))
     near = near.groupBy("class_id").agg(F.count("*").alias("links"), F.min("other").alias("earliest"))
-    found = lines.join(classes.withColumnRenamed("key", "class_id"), "line").select("id", "line_number", "key", "class_id").join(near, "class_id", "left")
+    found = lines.join(firsts, "digest").select("id", "line_number", "key", "class_id").join(near, "class_id", "left")
     return found.select("id", "line_number", "class_id", F.coalesce("links", F.lit(0)).alias("links"),
                         ((F.col("key") == F.col("class_id")) & (F.coalesce("earliest", "key") >= F.col("key"))).alias("kept"))
