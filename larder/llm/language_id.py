@@ -71,7 +71,7 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
 class Identifier:
     """Scores texts; keeps the score of each stretch of text between white space it has seen."""
 
-    def __init__(self, model: LanguageModel, max_cached: int = 400_000):
+    def __init__(self, model: LanguageModel, max_cached: int = 100_000):
         self.languages, self.longest, self.max_cached = model.languages, model.longest, max_cached
         self.words, self.grams = dict(model.words), dict(model.grams)
         self.places: dict[str, int] = {}

@@ -38,7 +38,7 @@ def worker_encoder(spec: str) -> WordEncoder:
 class WordEncoder:
     """Encodes texts with a word-end byte-level BPE vocabulary (the JSON of a tokenizer file)."""
 
-    def __init__(self, spec: str, max_cached: int = 300_000):
+    def __init__(self, spec: str, max_cached: int = 150_000):
         import regex
 
         loaded = json.loads(spec)
