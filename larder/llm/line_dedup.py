@@ -79,7 +79,7 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
 def link_lines(lines: DataFrame, edits: int = 2, percent: int = 20) -> DataFrame:
     """Pairs of distinct lines (``key``, ``line``) that are near: ``a``, ``b`` and ``distance``,
     at most ``edits`` and at most ``percent`` % of the letters of the longer line."""
-    sized = lines.withColumn("length", F.length("line")).filter(F.col("length") * percent >= 100)
+    sized = lines.withColumn("length", F.length("line")).filter((F.col("length") + edits) * percent >= 100)
     index = sized.filter(F.col("length") > edits).select(F.col("key").alias("a"), F.explode(index_keys(F.col("line"), F.col("length"), edits)).alias("part"))
     probes = sized.select(F.col("key").alias("b"), F.explode(probe_keys(F.col("line"), F.col("length"), edits)).alias("part"))
     pairs = stored(index.join(probes, "part").filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
