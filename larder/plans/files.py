@@ -121,12 +121,12 @@ def landing_watermark_filter(spark: SparkSession, base: str, mark: dt.datetime =
 
 def _tok_re(d: str) -> str:
     e = {",": ",", ";": ";", "\t": "\\t", "|": "\\|"}[d]
-    return f'{e}("[^"]*(?:""[^"]*)*"|[^"{e}]*)'
+    return f'{e}("[^"]*(?:""[^"]*)*"|(?:[^"{e}][^{e}]*)?)'
 
 
 def _line_re(d: str) -> str:
     e = {",": ",", ";": ";", "\t": "\\t", "|": "\\|"}[d]
-    f = f'(?:"[^"]*(?:""[^"]*)*"|[^"{e}]*)'
+    f = f'(?:"[^"]*(?:""[^"]*)*"|(?:[^"{e}][^{e}]*)?)'
     return f"{f}(?:{e}{f})*"
 
 

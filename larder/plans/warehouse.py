@@ -5,6 +5,7 @@ calendar dimensions, snapshot loads and customer segmentation.
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -236,26 +237,16 @@ FROM c ORDER BY revenue DESC, city LIMIT 10
 
 def dim_date(spark: SparkSession, base: str, start: dt.date = dt.date(2020, 1, 1),
              end: dt.date = dt.date(2030, 12, 31)) -> DataFrame:
-    """Calendar dimension from ``start`` to ``end``, widened to cover every order day.
-
-    The order-date range is one small aggregate; afterwards every order day is
-    checked to have a row.
-    """
-    orders = read_table(spark, base, "shop_orders")
-    r = orders.agg(F.min(F.to_date("order_date")).alias("lo"), F.max(F.to_date("order_date")).alias("hi")).first()
-    lo = min(start, r["lo"]) if r["lo"] else start
-    hi = max(end, r["hi"]) if r["hi"] else end
-    dim = date_dimension(spark, lo, hi)
-    gaps = missing_keys(dim, "date_key", orders.select(date_key("order_date").alias("k")), "k")
+    """Calendar dimension from ``start`` to ``end``, both inclusive; warns of order days outside it."""
+    dim = date_dimension(spark, start, end)
+    gaps = missing_keys(dim, "date_key", read_table(spark, base, "shop_orders").select(date_key("order_date").alias("k")), "k")
     if gaps:
-        raise ValueError(f"{gaps} order days have no calendar row")
+        warnings.warn(f"{gaps} order days have no calendar row", stacklevel=2)
     return dim
 
 
 DATE_DIMENSION_SQL = """
-WITH r AS (SELECT least(DATE '2020-01-01', min(order_date)::DATE) AS lo,
-                  greatest(DATE '2030-12-31', max(order_date)::DATE) AS hi FROM shop_orders),
-d AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS full_date FROM r)
+WITH d AS (SELECT unnest(generate_series(DATE '2020-01-01', DATE '2030-12-31', INTERVAL 1 DAY))::DATE AS full_date)
 SELECT (year(full_date) * 10000 + month(full_date) * 100 + day(full_date))::INTEGER AS date_key, full_date,
        dayofweek(full_date)::INTEGER AS day_of_week, strftime(full_date, '%A') AS day_name,
        day(full_date)::INTEGER AS day_of_month, dayofyear(full_date)::INTEGER AS day_of_year,

@@ -6,8 +6,8 @@ so nothing is assumed across files:
 
 * the delimiter is the one of ``,`` ``;`` tab ``|`` occurring most in the
   header (ties in that order);
-* a field is either double-quoted (inner quotes doubled) or plain text without
-  quotes; a line that does not split that way is malformed;
+* a field that starts with a double quote is quoted (inner quotes doubled); in any
+  other field quotes are plain text; a line that does not split that way is malformed;
 * header names are matched case-insensitively; a repeated name takes its first
   position; a missing name gives NULL.
 
@@ -38,7 +38,7 @@ _QUOTED = r'"[^"]*(?:""[^"]*)*"'
 
 
 def _plain(d: str) -> str:
-    return f'[^"{re.escape(d)}]*'
+    return f'(?:[^"{re.escape(d)}][^{re.escape(d)}]*)?'
 
 
 def _token_pattern(d: str) -> str:

@@ -104,10 +104,18 @@ def extract_increment(rows: DataFrame, ts: str, store: MarkStore, source: str, o
 def run_increments(spark: SparkSession, make_rows: Callable[[], DataFrame], ts: str, source: str, root: str,
                    cutoffs, transform: Callable[[DataFrame], DataFrame] | None = None,
                    rejects: Callable[[DataFrame], DataFrame] | None = None) -> list[dict]:
-    """Run one extraction per cutoff (runs 1..n), as a scheduler would over time."""
+    """Run one extraction per cutoff (runs 1..n), as a scheduler would over time.
+
+    The mark names the last batch that was written in full. A repeated call on the
+    same ``root`` skips the batches up to it, so extracted rows are never overwritten;
+    the log has the batches that this call ran.
+    """
     store = MarkStore(spark, f"{root}/marks")
+    finished = store.get(source).run_no
     log = []
     for k, cutoff in enumerate(cutoffs, start=1):
+        if k <= finished:
+            continue
         entry = extract_increment(make_rows(), ts, store, source, f"{root}/extract", cutoff, k, transform, rejects)
         (spark.createDataFrame([entry], LOG_SCHEMA).write.mode("overwrite")
          .parquet(f"{root}/log/source={source}/batch_no={k}"))

@@ -33,6 +33,13 @@ def test_batches_add_up_and_rerun_repeats_nothing(spark, sf001, scratch):
     assert store.get("shop_orders") == store_before
 
 
+def test_same_cutoffs_again_keep_extracted_rows(spark, scratch):
+    rows = spark.createDataFrame([(i, dt.datetime(2024, i, 1)) for i in range(1, 10)], "id int, updated_at timestamp_ntz")
+    for _ in range(2):
+        run_increments(spark, lambda: rows, "updated_at", "rows", scratch, CUTS)
+        assert sorted(r.id for r in spark.read.parquet(f"{scratch}/extract").collect()) == list(range(1, 10))
+
+
 def _split_files(spark, df, folder, n):
     df.repartition(n).write.mode("overwrite").parquet(folder)
     return sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))

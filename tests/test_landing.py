@@ -53,3 +53,9 @@ def test_parse_lines_reports_wrong_field_counts(spark):
     df = lines_frame(spark, {"x.csv": ["a,b,c", "1,2,3", "1,2", "1,2,3,4", ",,"]})
     ok = {r["line_number"]: r["_ok"] for r in parse_lines(df, fields=["a"]).collect()}
     assert ok == {2: True, 3: False, 4: False, 5: True}
+
+
+def test_quote_inside_a_plain_field_is_text(spark):
+    files = {"q.csv": ["transaction_id,product_name,price", 'T1,Viv"id Helmet,3.00', 'T2,"a ""b"", c",4.00', 'T3,"open,5.00']}
+    rows = {r["transaction_id"]: r["product_name"] for r in scan_sales(lines_frame(spark, files)).collect()}
+    assert rows == {"T1": 'Viv"id Helmet', "T2": 'a "b", c'}
