@@ -74,11 +74,19 @@ EVENT_STREAM_COLUMNS = ["event_id", "user_id", "event_type", "event_timestamp",
                         "created_at"]
 
 
+def table_stream(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """The files of a table as a stream, whether it is a single file or a folder of them.
+
+    A stream's path is a folder or a pattern; this pattern matches just the table.
+    """
+    path = table_path(base, name)
+    return file_stream(spark, f"{path[:-1]}[{path[-1]}]", spark.read.parquet(path).schema)
+
+
 def events_incremental_stream(spark: SparkSession, base: str) -> DataFrame:
     """Site events ingested as a stream with redelivered events dropped; returns the sink's content."""
     root = work_dir(spark, "events_stream")
-    schema = spark.read.parquet(table_path(base, "site_events")).schema
-    events = file_stream(spark, base, schema, pattern="site_events.parquet")
+    events = table_stream(spark, base, "site_events")
     q = ingest_unique_events(events, "event_id", f"{root}/events", f"{root}/checkpoint")
     q.awaitTermination()
     return read_sink(spark, f"{root}/events").select(*EVENT_STREAM_COLUMNS)
@@ -96,8 +104,7 @@ ORDER_STATE_COLUMNS = ["order_id", "customer_id", "order_date", "total_amount",
 def order_status_stream(spark: SparkSession, base: str) -> DataFrame:
     """The current-state order table kept up to date from a stream of order change rows."""
     root = work_dir(spark, "order_state")
-    schema = spark.read.parquet(table_path(base, "shop_orders")).schema
-    changes = file_stream(spark, base, schema, pattern="shop_orders.parquet")
+    changes = table_stream(spark, base, "shop_orders")
     q = maintain_latest_state(changes, ["order_id"], ORDER_VERSION, f"{root}/state", f"{root}/checkpoint")
     q.awaitTermination()
     return read_state(spark, f"{root}/state", ["order_id"], ORDER_VERSION).select(*ORDER_STATE_COLUMNS)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.plans.inputs import ORDER_VERSION
+from larder.plans.incremental import events_incremental_stream, order_status_stream
 from larder.sources.tables import read_table
 from larder.streaming.incremental import MarkStore, extract_increment, run_increments
 from larder.streaming.streams import file_stream, ingest_unique_events, maintain_latest_state, read_sink, read_state
@@ -107,3 +108,10 @@ def test_order_state_ignores_arrival_order(spark, sf001, scratch):
     want = latest_orders(spark, sf001)
     assert got.count() == want.count()
     assert got.select(*want.columns).exceptAll(want).count() == 0
+
+
+@pytest.mark.parametrize("job,table", [(events_incremental_stream, "site_events"), (order_status_stream, "shop_orders")])
+def test_streams_read_a_table_of_part_files(spark, tiny, scratch, job, table):
+    read_table(spark, tiny, table).repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    parts, whole = job(spark, scratch), job(spark, tiny)
+    assert parts.count() == whole.count() and parts.exceptAll(whole).count() == 0
