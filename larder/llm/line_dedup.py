@@ -83,11 +83,14 @@ def link_lines(lines: DataFrame, edits: int = 2, percent: int = 20) -> DataFrame
     index = sized.filter(F.col("length") > edits).select(F.col("key").alias("a"), F.explode(index_keys(F.col("line"), F.col("length"), edits)).alias("part"))
     probes = sized.select(F.col("key").alias("b"), F.explode(probe_keys(F.col("line"), F.col("length"), edits)).alias("part"))
     pairs = stored(index.join(probes, "part").filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    involved = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    texts = stored(sized.join(involved, "key").select("key", F.split("line", "").alias("letters")), "line-texts")
-    verified = pairs.join(texts.toDF("a", "a_letters"), "a").join(texts.toDF("b", "b_letters"), "b").withColumn(
-        "distance", within_edits(F.col("a_letters"), F.col("b_letters"), edits))
-    return verified.filter(F.col("distance") * 100 <= F.greatest(F.size("a_letters"), F.size("b_letters")) * percent).select("a", "b", "distance")
+    # Written first, so that its size is known and most lines need not be moved to meet it.
+    involved = stored(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct(), "line-involved")
+    texts = stored(sized.join(involved, "key").select("key", "line"), "line-texts")
+    letters = F.array(F.struct(F.split("a_line", "").alias("a"), F.split("b_line", "").alias("b")))  # split once a pair
+    verified = pairs.join(texts.toDF("a", "a_line"), "a").join(texts.toDF("b", "b_line"), "b").select(
+        "a", "b", F.greatest(F.length("a_line"), F.length("b_line")).alias("longer"),
+        F.explode(F.transform(letters, lambda pair: within_edits(pair["a"], pair["b"], edits))).alias("distance"))
+    return verified.filter(F.col("distance") * 100 <= F.col("longer") * percent).select("a", "b", "distance")
 
 
 def find_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 2) -> DataFrame:
@@ -98,7 +101,7 @@ def find_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     NULL and empty texts have no lines. White space at the ends of a line is ignored.
     """
     rows = docs.select(docs[id_col].alias("id"), F.posexplode(F.split(docs[text_col], "\n")).alias("place", "raw"))
-    rows = rows.select("id", (F.col("place") + 1).alias("line_number"), F.regexp_replace("raw", r"^\s+|\s+$", "").alias("line")).filter("line != ''")
+    rows = rows.select("id", (F.col("place") + 1).alias("line_number"), F.btrim("raw", F.lit(" \t\r\f\v")).alias("line")).filter("line != ''")
     rows = rows.withColumns({"key": F.monotonically_increasing_id(), "digest": F.unhex(F.md5("line"))})
     lines = stored(rows, "lines")
     firsts = lines.groupBy("digest").agg(F.min("key").alias("class_id"))
