@@ -65,7 +65,7 @@ def clean_phone(c, country_code: str = "7", trunk: str = "8") -> Column:
     """
     d = digits_only(c)
     d = F.when((F.length(d) == 11) & d.startswith(trunk),
-               F.concat(F.lit(country_code), F.substring(d, 2, 1 << 20))).otherwise(d)
+               F.concat(F.lit(country_code), F.substr(d, F.lit(2)))).otherwise(d)
     d = F.when(d.startswith(country_code), d).otherwise(F.concat(F.lit(country_code), d))
     return F.concat(F.lit("+"), d)
 
@@ -85,7 +85,7 @@ def title_case(c) -> Column:
 def capitalize(c) -> Column:
     """First character upper case, the rest lower case."""
     c = col_of(c)
-    return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substring(c, 2, 1 << 20)))
+    return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substr(c, F.lit(2))))
 
 
 def join_names(*cols, sep: str = " ") -> Column:

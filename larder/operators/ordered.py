@@ -1,14 +1,14 @@
 """Fills that follow a global row order, without moving the table into one task.
 
 A window with an ORDER BY but no PARTITION BY sends every row to one task.
-Instead the rows are cut into contiguous ranges of the order ("buckets", with
-bounds taken from a sorted sample of the whole order key), each range is
+Instead the rows are cut into contiguous ranges of the order ("buckets", Spark's
+range partitions of the whole order key), each range is
 scanned by its own window, and the values that must cross a range boundary (the last known
 value before a range, the first known value after it, the number of rows
 before it) come from one small table with one row per range. That table is
 bounded by the number of ranges, so it is safe to broadcast.
 
-One shuffle (hash on the bucket) plus a count and a small sample of the order key.
+Two shuffles (by range, then by bucket), whatever the size of the table.
 """
 
 from __future__ import annotations
@@ -17,98 +17,31 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-
-def _numeric_key(df: DataFrame, name: str, descending: bool = False) -> Column:
-    """A number that never decreases along the column's sort order (NULL stays NULL).
-
-    Text uses its first six UTF-8 bytes read as a big-endian number, which
-    follows the byte order Spark sorts strings by.
-    """
-    dtype = df.schema[name].dataType
-    c = F.col(name)
-    if isinstance(dtype, T.TimestampNTZType):
-        from larder.functions.dates import epoch_micros
-        key = epoch_micros(c).cast("double")
-    elif isinstance(dtype, T.TimestampType):
-        key = F.unix_micros(c).cast("double")
-    elif isinstance(dtype, T.DateType):
-        key = F.unix_date(c).cast("double")
-    elif isinstance(dtype, T.NumericType):
-        key = c.cast("double")
-    elif isinstance(dtype, T.StringType):
-        prefix = F.rpad(F.hex(F.substring(F.encode(c, "UTF-8"), 1, 6)), 12, "0")
-        key = F.when(c.isNotNull(), F.conv(prefix, 16, 10).cast("double"))
-    else:
-        raise TypeError(f"the first order column must be numeric, temporal or text, not {dtype}")
-    return -key if descending else key
+from larder.session import stored
 
 
 def _default_parts(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-# Below this many rows one range is enough: its window then holds a bounded,
-# counted number of rows, and the sampling pass is skipped.
-SINGLE_RANGE_ROWS = 100_000
-
-
-def _sampled_bounds(df: DataFrame, order_cols: Sequence[str], parts: int, per_part: int = 64,
-                    single_range_rows: int = 0) -> list:
-    """Up to ``parts - 1`` boundary rows of the whole order key, from a sorted sample.
-
-    The sample is sorted by Spark and read back as text (bounded by
-    ``parts * per_part`` rows), so the bounds compare exactly as Spark orders.
-    """
-    n = df.count()
-    if n == 0 or parts <= 1 or n <= single_range_rows:
-        return []
-    fraction = min(1.0, parts * per_part / n)
-    key = df.select(*order_cols).sample(fraction=fraction, seed=17)
-    rows = key.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols]) \
-        .select(*[F.col(c).cast("string").alias(c) for c in order_cols]).collect()
-    if not rows:
-        return []
-    step = len(rows) / parts
-    picks = sorted({min(len(rows) - 1, int(round(step * i))) for i in range(1, parts)})
-    return [rows[i] for i in picks]
+def _ordering(order_cols: Sequence[str], descending_first: bool = False) -> list[Column]:
+    first = F.col(order_cols[0])
+    return [first.desc_nulls_last() if descending_first else first.asc_nulls_first(),
+            *[F.col(c).asc_nulls_first() for c in order_cols[1:]]]
 
 
 def with_order_bucket(df: DataFrame, order_cols: Sequence[str], parts: int | None = None,
-                      descending: bool = False) -> DataFrame:
-    """Add ``_bucket``: an integer that never decreases along the order of ``order_cols``.
-
-    Ascending: the bounds are rows of the whole order key taken from a sorted
-    sample, and a row's bucket is the number of bounds below it (struct
-    comparison, NULL first), so heavy ties in the first column are split by the
-    later ones. Without an explicit ``parts``, an input of at most
-    ``SINGLE_RANGE_ROWS`` rows (counted) stays one range. Descending on the first column: bounds are approximate
-    quantiles of a numeric key of that column; NULLs get bucket 0.
+                      descending_first: bool = False) -> DataFrame:
+    """Add ``_bucket``: an integer that never decreases along the order of ``order_cols``
+    (NULL least; the first column descending when ``descending_first``).
+
+    Spark deals the rows to ranges of the whole key, so heavy ties in the first column are
+    split by the later ones. The dealt rows are stored: the range bounds come from a sample,
+    and every pass over the result has to see the same ones.
     """
-    single = 0 if parts else SINGLE_RANGE_ROWS
-    parts = parts or _default_parts(df)
-    if not descending:
-        bounds = _sampled_bounds(df, order_cols, parts, single_range_rows=single)
-        types = {c: df.schema[c].dataType for c in order_cols}
-        row_key = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(order_cols)])
-        if not bounds:
-            return df.withColumn("_bucket", F.lit(1))
-        arr = F.array(*[F.struct(*[F.lit(b[c]).cast(types[c]).alias(f"k{i}") for i, c in enumerate(order_cols)])
-                        for b in bounds])
-        return df.withColumn("_bucket", (F.size(F.filter(arr, lambda b: b < row_key)) + 1).cast("int"))
-    key = _numeric_key(df, order_cols[0], descending)
-    bounds_n: list[float] = []
-    if parts > 1:
-        probs = [i / parts for i in range(1, parts)]
-        bounds_n = sorted(set(df.select(key.alias("_k")).where("_k IS NOT NULL")
-                              .approxQuantile("_k", probs, 0.001)))
-    if bounds_n:
-        arr = F.array(*[F.lit(float(b)) for b in bounds_n])
-        inner = F.size(F.filter(arr, lambda b: b < key)) + 1
-    else:
-        inner = F.lit(1)
-    return df.withColumn("_bucket", F.when(key.isNull(), F.lit(0)).otherwise(inner).cast("int"))
+    ranges = df.repartitionByRange(parts or _default_parts(df), *_ordering(order_cols, descending_first))
+    return stored(ranges.withColumn("_bucket", F.spark_partition_id()), "ordered-ranges")
 
 
 def _shifted(name: str) -> Column:
@@ -204,12 +137,7 @@ def global_row_number(df: DataFrame, order_cols: Sequence[str], name: str = "row
     whole table (the first column descending when ``descending_first``; ties in
     the listed columns must be broken by them), without an unpartitioned window."""
     b = with_order_bucket(df, order_cols, parts, descending_first)
-    first = F.col(order_cols[0])
-    order = [first.desc_nulls_last() if descending_first else first.asc_nulls_first()]
-    order += [F.col(c).asc_nulls_first() for c in order_cols[1:]]
-    if descending_first:
-        b = b.withColumn("_bucket", F.when(first.isNull(), F.lit(1 << 30)).otherwise(F.col("_bucket")))
-    w = Window.partitionBy("_bucket").orderBy(*order)
+    w = Window.partitionBy("_bucket").orderBy(*_ordering(order_cols, descending_first))
     local = b.withColumn("_lpos", F.row_number().over(w))
     sizes = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     wt = Window.orderBy("_bucket")

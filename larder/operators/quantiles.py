@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.operators.ordered import with_order_bucket
-from larder.session import materialize
 
 
 def _ranked(values: DataFrame, parts: int | None, groups: Sequence[str] = ()) -> DataFrame:
@@ -30,11 +29,7 @@ def _ranked(values: DataFrame, parts: int | None, groups: Sequence[str] = ()) ->
     most of the rows is still spread over several ranges.
     """
     keys = [*groups, "v"]
-    # The per-value counts are much smaller than the input and are read several
-    # times (to plan the ranges, then to rank); a reliable checkpoint computes
-    # the input once.
-    counts = materialize(values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c")))
-    b = with_order_bucket(counts, keys, parts)
+    b = with_order_bucket(values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c")), keys, parts)
     w = Window.partitionBy("_bucket", *groups).orderBy("v")
     local = b.withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     totals = b.groupBy("_bucket", *groups).agg(F.sum("_c").alias("_bc"))

@@ -113,20 +113,15 @@ def merge_columns(df: DataFrame, columns: Sequence[str], new_column: str, separa
     return df.withColumn(new_column, join_names(*[F.col(c).cast("string") for c in columns], sep=separator))
 
 
-# One-hot flags become columns of the schema, so their names are read to the
-# driver; more distinct values than this is an error rather than a huge schema.
-MAX_ONE_HOT_COLUMNS = 1000
-
-
 def encode_categories(df: DataFrame, column: str, code_column: str, normalize: Callable[[Column], Column] | None = None,
-                      one_hot: bool = False, prefix: str | None = None,
-                      max_one_hot: int = MAX_ONE_HOT_COLUMNS) -> DataFrame:
+                      one_hot: bool | Sequence[str] = False, prefix: str | None = None) -> DataFrame:
     """Integer label per distinct (normalised) value, numbered from 0 in sorted
     order; NULL stays NULL. Optionally one 0/1 flag column per value.
 
     The distinct values are numbered by a distributed global row number (range
-    buckets and an offsets table), then joined back. With ``one_hot``, at most
-    ``max_one_hot`` value names are read to the driver; more raise ValueError.
+    buckets and an offsets table), then joined back. ``one_hot`` may name the
+    values that get a flag column; True gives one to every distinct value, whose names are
+    then read to the driver, as they become part of the schema.
     """
     from larder.operators.ordered import global_row_number
     normalize = normalize or (lambda c: c)
@@ -135,9 +130,7 @@ def encode_categories(df: DataFrame, column: str, code_column: str, normalize: C
     codes = global_row_number(values, ["_cat"], "_rn").select("_cat", (F.col("_rn") - 1).cast("int").alias(code_column))
     out = keyed.join(codes, "_cat", "left")
     if one_hot:
-        names = [r["_cat"] for r in codes.orderBy("_cat").limit(max_one_hot + 1).collect()]
-        if len(names) > max_one_hot:
-            raise ValueError(f"{column} has more than {max_one_hot} distinct values for one-hot columns")
+        names = [r["_cat"] for r in codes.orderBy("_cat").collect()] if one_hot is True else one_hot
         prefix = prefix or f"{column}_"
         out = out.withColumns({f"{prefix}{v}": (F.col("_cat") == F.lit(v)).cast("int") for v in names})
     return out.drop("_cat")

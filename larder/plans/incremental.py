@@ -21,17 +21,24 @@ from larder.streaming.incremental import run_increments
 from larder.streaming.streams import (file_stream, ingest_unique_events, maintain_latest_state, read_sink,
                                       read_state)
 
-# Run cutoffs of the scheduled extractions: quarterly through the activity year,
-# then one far in the future so that the last run takes everything left.
+# Run cutoffs of the scheduled extractions, quarterly through the activity year.
+# One more run then takes everything left, up to the greatest time in the source.
 DEFAULT_CUTOFFS = [dt.datetime(2024, 4, 1), dt.datetime(2024, 7, 1), dt.datetime(2024, 10, 1),
-                   dt.datetime(2025, 1, 1), dt.datetime(2030, 1, 1)]
+                   dt.datetime(2025, 1, 1)]
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "total_amount", "status", "payment_method",
                  "shipping_address", "delivery_date", "created_at", "updated_at"]
 
 
-def orders_watermark_extract(spark: SparkSession, base: str, cutoffs=DEFAULT_CUTOFFS) -> DataFrame:
+def to_the_end(rows: DataFrame, ts: str, cutoffs: list[dt.datetime]) -> list[dt.datetime]:
+    """The cutoffs, and the greatest time of the rows where that is later."""
+    last = rows.agg(F.max(ts)).first()[0]
+    return [*cutoffs, last] if last is not None and last > cutoffs[-1] else cutoffs
+
+
+def orders_watermark_extract(spark: SparkSession, base: str, cutoffs: list[dt.datetime] | None = None) -> DataFrame:
     """Changed order rows extracted run after run by a stored mark on updated_at."""
     root = work_dir(spark, "orders_watermark")
+    cutoffs = cutoffs or to_the_end(read_table(spark, base, "shop_orders"), "updated_at", DEFAULT_CUTOFFS)
     run_increments(spark, lambda: read_table(spark, base, "shop_orders"), "updated_at", "shop_orders", root, cutoffs)
     back = spark.read.parquet(f"{root}/extract")
     return back.select(F.col("batch_no").cast("int"), *ORDER_COLUMNS)
@@ -39,7 +46,7 @@ def orders_watermark_extract(spark: SparkSession, base: str, cutoffs=DEFAULT_CUT
 
 def _batch_case(col: str, cutoffs) -> str:
     parts = " ".join(f"WHEN {col} <= TIMESTAMP '{c}' THEN {k}" for k, c in enumerate(cutoffs, start=1))
-    return f"CASE {parts} END"
+    return f"CASE {parts} WHEN {col} IS NOT NULL THEN {len(cutoffs) + 1} END"
 
 
 ORDERS_BY_BATCH_SQL = f"""
@@ -48,9 +55,10 @@ SELECT * FROM (SELECT ({_batch_case("updated_at", DEFAULT_CUTOFFS)})::INTEGER AS
 """
 
 
-def payments_watermark_extract(spark: SparkSession, base: str, cutoffs=DEFAULT_CUTOFFS) -> DataFrame:
+def payments_watermark_extract(spark: SparkSession, base: str, cutoffs: list[dt.datetime] | None = None) -> DataFrame:
     """Exported payment documents extracted by export time, normalised, unreadable ones quarantined."""
     root = work_dir(spark, "payments_watermark")
+    cutoffs = cutoffs or to_the_end(read_table(spark, base, "payment_docs"), "exported_at", DEFAULT_CUTOFFS)
     run_increments(spark, lambda: read_table(spark, base, "payment_docs"), "exported_at", "payment_docs", root,
                    cutoffs, transform=normalize_payment_docs, rejects=unreadable_docs)
     back = spark.read.parquet(f"{root}/extract")

@@ -107,7 +107,7 @@ RESPONSE_SCHEMA = ("request_id BIGINT, endpoint STRING, request_params STRING, p
                    "fetched_at TIMESTAMP_NTZ, http_status INT, body STRING")
 
 
-def _crawl(fetch, endpoint: str, limit: int, max_pages: int, max_retries: int, delay: float):
+def _crawl(fetch, endpoint: str, limit: int, max_retries: int, delay: float):
     import datetime as _dt
     import json as _json
     import time as _time
@@ -122,7 +122,7 @@ def _crawl(fetch, endpoint: str, limit: int, max_pages: int, max_retries: int, d
             out = []
             for run_id in pdf["run"]:
                 cursor, page = None, 1
-                while page <= max_pages:
+                while True:
                     params = {"run": run_id, "cursor": cursor, "limit": limit}
                     body, status = None, None
                     for attempt in range(1, max_retries + 2):
@@ -151,7 +151,7 @@ def _crawl(fetch, endpoint: str, limit: int, max_pages: int, max_retries: int, d
     return run
 
 
-def crawl_users(runs: DataFrame, fetch, endpoint: str = USERS_ENDPOINT, limit: int = 25, max_pages: int = 10_000,
+def crawl_users(runs: DataFrame, fetch, endpoint: str = USERS_ENDPOINT, limit: int = 25,
                 max_retries: int = 3, delay: float = 1.0) -> DataFrame:
     """Fetch the paged user API for every crawl in ``runs`` (a column ``run``).
 
@@ -162,7 +162,7 @@ def crawl_users(runs: DataFrame, fetch, endpoint: str = USERS_ENDPOINT, limit: i
     unit of parallelism (one task handles its crawls). The result has the shape
     of stored responses, with ``request_id`` numbered afterwards.
     """
-    fetched = runs.select("run").mapInPandas(_crawl(fetch, endpoint, limit, max_pages, max_retries, delay),
+    fetched = runs.select("run").mapInPandas(_crawl(fetch, endpoint, limit, max_retries, delay),
                                              RESPONSE_SCHEMA)
     run_id = F.get_json_object("request_params", "$.run")
     return fetched.withColumn("request_id", F.xxhash64(run_id, F.col("page"), F.col("attempt")))

@@ -65,8 +65,9 @@ def test_encode_categories_with_flags(spark):
     out = {r["id"]: r for r in encode_categories(df, "c", "code", one_hot=True).collect()}
     assert (out[1]["code"], out[2]["code"], out[3]["code"]) == (1, 0, None)
     assert out[1]["c_b"] == 1 and out[2]["c_b"] == 0
-    with pytest.raises(ValueError):
-        encode_categories(df, "c", "code", one_hot=True, max_one_hot=1)
+    named = encode_categories(df, "c", "code", one_hot=["b", "z"])
+    assert named.columns == ["id", "c", "code", "c_b", "c_z"]
+    assert {r["id"]: (r["c_b"], r["c_z"]) for r in named.collect()} == {1: (1, 0), 2: (0, 0), 3: (None, None), 4: (1, 0)}
 
 
 def test_missing_value_strategies_in_order(spark):

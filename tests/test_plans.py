@@ -37,11 +37,9 @@ def test_no_python_in_plan(spark, sf001, job):
 
 
 def test_fill_windows_are_partitioned_by_range(spark, sf001, monkeypatch):
-    # Inputs above the single-range threshold are split into ranges; a zero
-    # threshold puts the small test table on that path.
-    small = cleaning.fill_event_country(spark, sf001)
-    monkeypatch.setattr(ordered, "SINGLE_RANGE_ROWS", 0)
     ranged = cleaning.fill_event_country(spark, sf001)
+    monkeypatch.setattr(ordered, "_default_parts", lambda df: 1)
+    small = cleaning.fill_event_country(spark, sf001)
     p = plan_text(ranged)
     big_windows = [line for line in p.splitlines() if "Window [" in line and "event_timestamp" in line]
     assert big_windows and all("[_bucket" in line for line in big_windows)
