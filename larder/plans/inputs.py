@@ -30,9 +30,11 @@ CUSTOMER_VERSION_WITH_AGE = ["last_updated", "email", "phone", "city", "age", "f
 CUSTOMER_TRACKED = ["first_name", "last_name", "email", "phone", "city", "country"]
 
 
-def latest_orders(spark: SparkSession, base: str) -> DataFrame:
-    """One row per order_id: its latest version."""
-    return latest_per_key(read_table(spark, base, "shop_orders"), ["order_id"], ORDER_VERSION)
+def latest_orders(spark: SparkSession, base: str, whole_rows: bool = False) -> DataFrame:
+    """One row per order_id: its latest version. Only the columns that tell versions apart
+    are read, unless ``whole_rows`` asks for the address and the other dates too."""
+    orders = read_table(spark, base, "shop_orders")
+    return latest_per_key(orders if whole_rows else orders.select("order_id", *ORDER_VERSION), ["order_id"], ORDER_VERSION)
 
 
 def latest_products(spark: SparkSession, base: str) -> DataFrame:

@@ -85,7 +85,7 @@ def write_daily_extract(spark: SparkSession, base: str, root: str,
                         run_date: dt.date = reports.DEFAULT_RUN_DATE) -> dict:
     """Write the run day's orders to ``root/extract/run_date=<d>`` and the summary as JSON."""
     from larder.plans.inputs import latest_orders
-    day = latest_orders(spark, base).where(F.to_date("order_date") == F.lit(run_date))
+    day = latest_orders(spark, base, whole_rows=True).where(F.to_date("order_date") == F.lit(run_date))
     day.write.mode("overwrite").parquet(f"{root}/extract/run_date={run_date.isoformat()}")
     summary = reports.daily_extract_summary(spark, base, run_date)
     summary.coalesce(1).write.mode("overwrite").json(f"{root}/summary/run_date={run_date.isoformat()}")

@@ -49,3 +49,9 @@ def test_fill_windows_are_partitioned_by_range(spark, sf001, monkeypatch):
 def test_latest_versions_aggregate_map_side(spark, sf001):
     p = plan_text(transforms.latest_order_versions(spark, sf001))
     assert "partial_max(struct(" in p and "row_number" not in p
+
+
+@pytest.mark.parametrize("job", [warehouse.fact_orders, reports.daily_business_analytics])
+def test_unused_order_columns_are_not_read(spark, sf001, job):
+    p = plan_text(job(spark, sf001))
+    assert "total_amount" in p and "shipping_address" not in p
