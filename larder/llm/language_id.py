@@ -9,18 +9,18 @@ from __future__ import annotations
 
 import functools
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.session import stored
 
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 UNDETERMINED = "und"
 
 
@@ -69,33 +69,47 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
 
 
 class Identifier:
-    """Scores texts; keeps the score of each stretch of text between white space it has seen."""
+    """Scores texts; keeps the scores of stretches of text between white space, those of known words for good."""
 
     def __init__(self, model: LanguageModel, max_cached: int = 100_000):
-        self.languages, self.longest, self.max_cached = model.languages, model.longest, max_cached
-        self.words, self.grams = dict(model.words), dict(model.grams)
-        self.places: dict[str, int] = {}
-        self.scores = np.zeros((max_cached, len(model.languages) + 1))
-
-    def word_score(self, word: str) -> np.ndarray:
-        known = self.words.get(word)
-        if known:
-            return np.array(known)
+        self.languages, self.longest = model.languages, model.longest
+        self.words = {word: i for i, (word, _) in enumerate(model.words)}
+        self.grams = {gram: i for i, (gram, _) in enumerate(model.grams, len(self.words) + 1)}
+        frequencies = [f for _, f in model.words] + [(0.0,) * len(self.languages)] + [f for _, f in model.grams]
+        self.frequencies = np.array(frequencies).reshape(len(frequencies), -1)
+        self.places = dict(self.words)
+        self.scores = np.ones((len(self.words) + max_cached, len(self.languages) + 1))
+        self.scores[:len(self.words), :-1] = self.frequencies[:len(self.words)]
+
+    def rows_of(self, word: str) -> list[int]:
+        """Rows of ``frequencies`` whose mean scores the word: its own, or those of its longest known n-grams."""
+        if word in self.words:
+            return [self.words[word]]
         padded = f" {word} "
         for n in range(self.longest, 0, -1):
-            grams = [g for i in range(len(padded) - n + 1) if (g := self.grams.get(padded[i:i + n]))]
-            if grams:
-                return np.mean(grams, axis=0)
-        return np.zeros(len(self.languages))
-
-    def place(self, chunk: str) -> int:
-        """Row of the chunk's scores: the sum over its words, and in the last column their number."""
-        found = self.places.get(chunk)
-        if found is None:
-            found = self.places[chunk] = len(self.places)
-            words = LETTERS.findall(chunk)
-            self.scores[found] = [*sum(map(self.word_score, words)), len(words)] if words else 0
-        return found
+            rows = [row for i in range(len(padded) - n + 1) if (row := self.grams.get(padded[i:i + n]))]
+            if rows:
+                return rows
+        return []
+
+    def learn(self, chunks: list[str]) -> None:
+        """Score new chunks: the sum over their words, and in the last column the number of words."""
+        rows, weights, starts, counts = [], [], [], []
+        for chunk in chunks:
+            words = [chunk] if chunk.isalpha() else LETTERS.findall(chunk)
+            starts.append(len(rows))
+            counts.append(len(words))
+            rows.append(len(self.words))  # a row of zeros, so that no chunk is without one
+            weights.append(0.0)
+            for word in words:
+                own = self.rows_of(word)
+                rows += own
+                weights += [1 / len(own)] * len(own) if own else []
+        begin = len(self.places)
+        end = begin + len(chunks)
+        self.scores[begin:end, :-1] = np.add.reduceat(self.frequencies[rows] * np.array(weights)[:, None], starts)
+        self.scores[begin:end, -1] = counts
+        self.places.update(zip(chunks, range(begin, end)))
 
     def identify(self, text: str | None) -> tuple[str, float]:
         """Language and its posterior probability with equal priors; ``und`` and 0 without letters."""
@@ -103,9 +117,15 @@ class Identifier:
         chunks = (text or "").lower().split()
         for start in range(0, len(chunks), 10_000):
             part = chunks[start:start + 10_000]
-            if len(self.places) + len(part) > self.max_cached:
-                self.places.clear()
-            totals += self.scores[list(map(self.place, part))].sum(axis=0)
+            found = list(map(self.places.get, part))
+            if None in found:
+                new = {chunk for chunk, place in zip(part, found) if place is None}
+                if len(self.places) + len(new) > len(self.scores):
+                    self.places = dict(self.words)
+                    new = set(part).difference(self.places)
+                self.learn(sorted(new))
+                found = list(map(self.places.get, part))
+            totals += self.scores[found].sum(axis=0)
         if not totals[-1] or not self.languages:
             return UNDETERMINED, 0.0
         odds = np.exp(totals[:-1] - totals[:-1].max())
