@@ -140,6 +140,23 @@ SELECT {", ".join(EVENT_COLUMNS)} FROM site_events
 WHERE event_timestamp >= TIMESTAMP '{DEFAULT_RANGE[0]}' AND event_timestamp < TIMESTAMP '{DEFAULT_RANGE[1]}'
 """
 
+DEFAULT_DAYS = (dt.date(2024, 3, 1), dt.date(2024, 5, 31))
+
+
+def orders_date_range_extract(spark: SparkSession, base: str, start: dt.date = DEFAULT_DAYS[0], end: dt.date = DEFAULT_DAYS[1],
+                              columns: list[str] | None = None, predicate: str | None = None) -> DataFrame:
+    """Orders of the days from ``start`` to ``end``, both in full, sorted by their time."""
+    midnight = dt.time()
+    orders = half_open_extract(read_table(spark, base, "shop_orders"), "order_date", as_timestamp(dt.datetime.combine(start, midnight)),
+                               as_timestamp(dt.datetime.combine(end + dt.timedelta(days=1), midnight)))
+    orders = (orders.where(predicate) if predicate else orders).orderBy("order_date")
+    return orders.select(*columns) if columns else orders
+
+
+ORDERS_OF_DAYS_SQL = f"""
+SELECT * FROM shop_orders WHERE order_date::DATE BETWEEN DATE '{DEFAULT_DAYS[0]}' AND DATE '{DEFAULT_DAYS[1]}'
+"""
+
 DEFAULT_DAY = dt.date(2024, 3, 15)
 
 

@@ -4,7 +4,7 @@ on the regular tables and on the small tables with NULLs, repeats and odd keys."
 import pytest
 
 from helpers import assert_same
-from larder.plans import cleaning, extracts, files, incremental, quality, reports, transforms, warehouse
+from larder.plans import cleaning, extracts, files, incremental, overview, products, quality, reports, transforms, warehouse
 
 CASES = [
     (transforms.monthly_orders, transforms.MONTHLY_ORDER_TOTALS_SQL),
@@ -95,6 +95,13 @@ CASES = [
     (warehouse.fact_orders_quarantine, warehouse.FACT_ORDERS_QUARANTINE_SQL),
     (reports.payment_reconciliation, reports.PAYMENT_RECONCILIATION_SQL),
     (reports.session_funnel, reports.SESSION_FUNNEL_SQL),
+    (extracts.orders_date_range_extract, extracts.ORDERS_OF_DAYS_SQL),
+    (products.product_dimension, products.PRODUCT_DIMENSION_SQL),
+    (products.monthly_margin, products.MONTHLY_MARGIN_SQL),
+    (overview.rating_distribution, overview.RATING_DISTRIBUTION_SQL),
+    (overview.customer_overview, overview.CUSTOMER_OVERVIEW_SQL),
+    (overview.delivery_facts, overview.DELIVERY_FACTS_SQL),
+    (overview.referential_integrity_report, overview.REFERENTIAL_INTEGRITY_SQL),
 ]
 
 
