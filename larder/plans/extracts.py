@@ -16,7 +16,7 @@ from larder.operators.dedupe import latest_per_key
 from larder.plans.cleaning import FORECAST_READINGS_CTE
 from larder.plans.files import SALES_LINES_CTE
 from larder.plans.inputs import DEFAULT_AS_OF, as_timestamp
-from larder.session import work_dir
+from larder.session import stored, work_dir
 from larder.sources.api import crawled_users, forecast_readings, successful_user_records
 from larder.sources.documents import document_query, normalize_payment_docs, raw_staging
 from larder.sources.landing import SALES_FIELDS, file_headers, parse_lines, scan_sales, split_fields
@@ -243,13 +243,13 @@ def source_frames(spark: SparkSession, base: str) -> dict[str, Callable[[], Data
 
 def merge_sources(frames: dict[str, Callable[[], DataFrame]], extracted_at) -> tuple[DataFrame | None, dict]:
     """Union differently shaped sources by column name (absent columns NULL), tagging
-    each row with its source and extraction time. A source that cannot be read is
-    reported as an error and left out; it never fails the merge."""
+    each row with its source and extraction time. Every source is read to its end and
+    stored on its own; one that breaks is reported as an error and left out, and never
+    fails the merge."""
     merged, errors = None, {}
     for name, make in frames.items():
         try:
-            df = make()
-            df.schema
+            df = stored(make(), "merge-source")
         except Exception as exc:
             errors[name] = str(exc).splitlines()[0][:200]
             continue

@@ -41,9 +41,10 @@ def _rate(n, d):
 
 def multilevel_report(df: DataFrame, cities=KNOWN_CITIES) -> DataFrame:
     """Structure, domain and business validation of a customer extract, with an
-    overall score (0.3 structure + 0.4 domain + 0.3 business) and verdict."""
+    overall score (0.3 structure + 0.4 domain + 0.3 business) and verdict. No row passes
+    a rule on a column that the extract lacks."""
     structure_ok = all(c in df.columns for c in STRUCTURE_COLUMNS)
-    keyed = with_key_counts(df, ["customer_id"])
+    keyed = with_key_counts(df, ["customer_id"]) if "customer_id" in df.columns else df
     domain = {
         "valid_email": email_rule("email"),
         "valid_phone": phone_rule("phone"),
@@ -56,6 +57,10 @@ def multilevel_report(df: DataFrame, cities=KNOWN_CITIES) -> DataFrame:
         "known_city": rule(F.col("city").isNull() | F.col("city").isin(list(cities))),
         "valid_email": email_rule("email"),
     }
+    needed = {"valid_email": ["email"], "valid_phone": ["phone"], "valid_age_range": ["age"], "unique_id": ["customer_id"],
+              "required_fields": ["customer_id", "email", "first_name"], "adult": ["age"], "known_city": ["city"]}
+    for rules in (domain, business):
+        rules.update({name: F.lit(False) for name in rules if not set(needed[name]) <= set(df.columns)})
     d = validation_report(keyed, domain, "domain")
     b = validation_report(keyed, business, "business")
     rows = keyed.agg(F.count(F.lit(1)).alias("n"))
