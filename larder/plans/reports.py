@@ -160,7 +160,7 @@ FROM c LEFT JOIN p ON c.customer_id = p.customer_id
 def filtered_row_count(spark: SparkSession, base: str, predicate: str = "event_type = 'purchase'") -> DataFrame:
     """Number of site events matching a SQL predicate (NULL counts as false)."""
     ev = read_table(spark, base, "site_events")
-    return ev.agg(F.count_if(F.coalesce(F.expr(predicate), F.lit(False))).alias("row_count"))
+    return ev.where(predicate).agg(F.count("*").alias("row_count"))
 
 
 FILTERED_ROW_COUNT_SQL = "SELECT count_if(coalesce(event_type = 'purchase', false)) AS row_count FROM site_events"
@@ -188,12 +188,12 @@ def unique_events(spark: SparkSession, base: str) -> DataFrame:
 def event_daily_aggregate(spark: SparkSession, base: str, start: dt.date | None = None,
                           end: dt.date | None = None) -> DataFrame:
     """Events, viewing time and distinct users per day and event type in a date range."""
-    ev = unique_events(spark, base)
+    ev = read_table(spark, base, "site_events")
     if start is not None:
         ev = ev.where(F.col("event_date") >= F.lit(start.isoformat()))
     if end is not None:
         ev = ev.where(F.col("event_date") <= F.lit(end.isoformat()))
-    return ev.groupBy("event_date", "event_type").agg(
+    return ev.dropDuplicates(["event_id"]).groupBy("event_date", "event_type").agg(
         F.count(F.lit(1)).alias("events"),
         F.coalesce(F.sum("view_duration_seconds"), F.lit(0)).cast("bigint").alias("total_duration"),
         F.count_distinct("user_id").alias("users"))

@@ -122,15 +122,14 @@ def order_facts(spark: SparkSession, base: str, with_unmatched: bool = False) ->
     """Order lines of known orders with the customer version valid on the order date.
 
     With ``with_unmatched`` the facts without a valid version are kept too (their
-    version columns NULL), for quarantine.
+    version columns NULL), for quarantine. The version is looked up once per order.
     """
     o = latest_orders(spark, base).select("order_id", "customer_id", "order_date", "status", "payment_method")
-    lines = read_table(spark, base, "order_lines").join(o, "order_id", "inner")
     dim = customer_dimension(spark, base).select("customer_key", "customer_id", "city", "effective_date",
                                                  "expiration_date", "is_current")
-    facts = asof_lookup(lines, dim, "customer_id", F.to_date(lines["order_date"]), "effective_date",
-                        "expiration_date", closed_end=True, how="left")
-    return facts if with_unmatched else facts.where(F.col("customer_key").isNotNull())
+    orders = asof_lookup(o, dim, "customer_id", F.to_date(o["order_date"]), "effective_date",
+                         "expiration_date", closed_end=True, how="left" if with_unmatched else "inner")
+    return read_table(spark, base, "order_lines").join(orders, "order_id")
 
 
 def fact_orders(spark: SparkSession, base: str) -> DataFrame:

@@ -2,6 +2,7 @@
 no Python runs per row, and ordered fills never use an unpartitioned window
 over the table."""
 
+import datetime as dt
 import re
 
 import pytest
@@ -55,3 +56,8 @@ def test_latest_versions_aggregate_map_side(spark, sf001):
 def test_unused_order_columns_are_not_read(spark, sf001, job):
     p = plan_text(job(spark, sf001))
     assert "total_amount" in p and "shipping_address" not in p
+
+
+def test_event_filters_reach_the_scan(spark, sf001):
+    assert "EqualTo(event_type,purchase)" in plan_text(reports.filtered_row_count(spark, sf001))
+    assert "GreaterThanOrEqual(event_date,2024-03-01)" in plan_text(reports.event_daily_aggregate(spark, sf001, dt.date(2024, 3, 1)))
