@@ -1,4 +1,12 @@
-"""Known licence texts and notices, by SPDX identifier."""
+"""Known licence texts and notices, by SPDX identifier.
+
+The long licences lie in ``full_texts``, each in a file named by its identifier.
+"""
+
+from __future__ import annotations
+
+import re
+from importlib.resources import files
 
 MIT_PERMISSION = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
@@ -16,6 +24,52 @@ http://www.apache.org/licenses/LICENSE-2.0
 
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License."""
 
+BSD_CONDITIONS = [
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
+    "Neither the name of the {holder} nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+]
+
+BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE {holders} AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL {liable} OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+# Addresses of the Free Software Foundation, which its licences quote as of their printing.
+FSF_ADDRESS = r"51 Franklin St(reet)?, Fifth Floor, Boston,? MA\s+02110-1301,?\s+USA"
+FSF_ADDRESSES = [
+    "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+    "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+    "59 Temple Place - Suite 330, Boston, MA 02111-1307, USA",
+    "675 Mass Ave, Cambridge, MA 02139, USA",
+]
+
+
+def bsd_texts() -> list[tuple[str, str]]:
+    """The BSD licences of two and three clauses as commonly printed: with or without a title and
+    the reservation of rights, the conditions numbered or not."""
+    found = []
+    for clauses in (2, 3):
+        for holder, holders, liable in [("copyright holder", "COPYRIGHT HOLDERS", "THE COPYRIGHT HOLDER"),
+                                        ("copyright holder", "COPYRIGHT HOLDERS", "THE COPYRIGHT HOLDERS"),
+                                        ("University", "REGENTS", "THE REGENTS")]:
+            for title in ("", f"BSD {clauses}-Clause License", f"The BSD {clauses}-Clause License"):
+                for rights in ("", "All rights reserved."):
+                    for numbered in (True, False):
+                        conditions = [f"{i}. {c}" if numbered else f"* {c}" for i, c in enumerate(BSD_CONDITIONS[:clauses], 1)]
+                        text = "\n\n".join([title, rights, "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:", *conditions, BSD_DISCLAIMER])
+                        found.append((f"BSD-{clauses}-Clause", text.format(holder=holder, holders=holders, liable=liable)))
+    return found
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """The long licences, each also without the advice on use that follows its terms."""
+    found = []
+    for file in sorted(files("larder.llm").joinpath("full_texts").iterdir(), key=lambda f: f.name):
+        whole = file.read_text(encoding="utf-8")
+        terms, end, _ = whole.partition("END OF TERMS AND CONDITIONS")
+        texts = {re.sub(FSF_ADDRESS, address, text) for text in (whole, terms, terms + end) for address in FSF_ADDRESSES}
+        found += [(file.name.removesuffix(".txt"), text) for text in sorted(texts)]
+    return found
+
+
 KNOWN_TEXTS = [
     ("MIT", MIT_PERMISSION),
     ("MIT", "MIT License\n\n" + MIT_PERMISSION),
@@ -42,6 +96,8 @@ KNOWN_TEXTS = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    *bsd_texts(),
+    *full_texts(),
 ]
 
 # Spellings that count as the same word: variant, standard form.

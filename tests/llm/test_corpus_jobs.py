@@ -159,6 +159,19 @@ def test_licenses_match_whole_texts_only(spark):
     assert found == {(1, "MIT", True, 1), (2, "CC-BY-NC-4.0", False, 1)}
 
 
+def test_full_texts_of_common_licenses(spark):
+    folder = "/usr/share/common-licenses"
+    names = {"Apache-2.0": "Apache-2.0", "BSD": "BSD-3-Clause", "CC0-1.0": "CC0-1.0", "GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only",
+             "LGPL-2.1": "LGPL-2.1-only", "LGPL-3": "LGPL-3.0-only", "MPL-2.0": "MPL-2.0"}
+    rows = []
+    for name in names:
+        with open(f"{folder}/{name}", encoding="utf-8") as f:
+            rows.append((name, f.read()))
+    docs = spark.createDataFrame([*rows, ("part", rows[0][1][:5000])], "doc_id string, text string")
+    found = licenses.scan_licenses(docs, licenses.known_licenses(spark)).filter("whole_text").collect()
+    assert sorted((r.id, r.license_id) for r in found) == sorted(names.items())
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(3)
     own = {"en": "the and with house water of this is", "de": "und der nicht wasser haus ist mit eine", "fr": "les des avec maison eau est une dans"}
