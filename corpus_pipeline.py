@@ -16,8 +16,14 @@ from larder.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without a letter."""
-    found = language_id.identify_languages(docs, language_id.learn_languages(docs))
+    """Drop documents whose language can't be told: those without a letter.
+
+    Without any labelled text there are no languages to tell apart, and every text with a letter stays.
+    """
+    model = language_id.learn_languages(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify_languages(docs, model)
     return found.filter(F.col("lang_pred") != language_id.UNDETERMINED).select("doc.*")
 
 

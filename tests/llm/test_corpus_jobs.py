@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from larder.llm import decontaminate, exact_dedup, language_id, licenses, line_dedup, near_dedup, sharding, token_counts, warc, word_bpe
 from larder.llm.components import connected_components
 
@@ -183,6 +184,13 @@ def test_language_of_held_out_texts(spark):
     assert all(r.lang_pred == r.doc.lang and 0 <= r.score <= 1 for r in found)
 
 
+def test_unlabelled_documents_with_letters_stay(spark):
+    docs = spark.createDataFrame([(1, "a clean text", None), (2, "日本", None), (3, "12 !", None), (4, "", None), (5, None, None)],
+                                 "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert {tuple(r) for r in kept} == {(1, "a clean text", None), (2, "日本", None)}
+
+
 def test_token_counts_use_the_cache(spark, docs, rows, scratch):
     import sentencepiece
 
