@@ -1,101 +1,118 @@
 """Repeated and nearly repeated lines: a segment-partition join within an edit distance.
 
-A line that is at most ``k`` edits away from another leaves at least one of the other's
-``k + 1`` segments unchanged. Each distinct line is indexed by its segments, and probes the
-index with the substrings of its own that could be such a segment, given both lengths. Pairs
-that meet are verified by an edit distance whose band of diagonals is held in the bits of one
-number per count of edits.
+How many edits are allowed grows with the longer line of a pair. A line that is at most ``k``
+edits away from another leaves at least one of the other's ``k + 1`` segments unchanged. Each
+distinct line is indexed by the segments that its own length asks for, and probes the index with
+its substrings of the sizes that segments of such lines have. Segments only meet substrings of
+lines of fitting length, near their own place. Pairs that meet are verified by their edit distance.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.session import stored
 
+BLOCK = 256  # letters cut out of a line at once, as finding a place in a text takes time in proportion to it
+
+
+def allowed_edits(length: Column, edits: int, percent: int, short_percent: int) -> Column:
+    """``percent`` % of the letters, or ``edits`` if that is more, but then at most ``short_percent`` %."""
+    share = lambda p: F.floor(length * p / 100)
+    return F.greatest(share(percent), F.least(F.lit(edits), share(short_percent))).cast("int")
+
+
+def length_class(length: Column, percent: int) -> Column:
+    """Number of a range of lengths; each range ends where the allowed edits could reach from its start."""
+    return F.floor(F.log(length.cast("double")) / math.log(100 / (100 - percent))).cast("int")
+
+
+def class_width(number: Column, percent: int) -> Column:
+    """Letters in a stretch of places, for all lines of a length class."""
+    return F.ceil(F.pow(F.lit(100 / (100 - percent)), number + 1) * percent / 100).cast("int") + 4
+
+
+def computed_once(values: dict[str, Column], use: Callable[[Column], Column]) -> Column:
+    """``use`` of a struct of ``values``, which are not worked out anew for each element of an array made from them."""
+    return F.get(F.transform(F.array(F.struct(*[v.alias(k) for k, v in values.items()])), use), F.lit(0))
+
+
+def part_key(number: Column, stretch: Column, text: Column) -> Column:
+    return F.xxhash64(number.cast("int"), stretch.cast("int"), text)
+
+
+def index_keys(line: Column, length: Column, allowed: Column, percent: int) -> Column:
+    """Keys of the ``allowed + 1`` segments, for each length class and stretch of places where the
+    segment can be found in a line that is not longer.
+
+    Of the segments, one is unchanged with at most as many edits before it as segments, and at most
+    as many behind it as are left: this bounds how far it is shifted.
+    """
+    size = F.floor(length / (allowed + 1)).cast("int")
 
-def segment_key(segment: int, length: Column, text: Column) -> Column:
-    return F.xxhash64(F.lit(segment), length, text)
+    def keys(i: Column) -> Column:
+        place = i * size
+        first, last = F.greatest(place - i, F.lit(0)), place + F.least(i, allowed - i)
+        text = F.substring(line, place + 1, size)
+        classes = F.sequence(length_class(F.greatest(length - allowed, F.lit(1)), percent), length_class(length, percent))
+        return F.flatten(F.transform(classes, lambda c: F.transform(
+            F.sequence(F.floor(first / class_width(c, percent)), F.floor(last / class_width(c, percent))), lambda s: part_key(c, s, text))))
 
+    return F.flatten(F.transform(F.sequence(F.lit(0), allowed), keys))
 
-def segment_bounds(length: Column, segment: int, parts: int) -> tuple[Column, Column]:
-    """First place (from 1) and size of a segment; the last ones are longer by one if need be."""
-    size, longer = F.floor(length / parts), length % parts
-    start = F.lit(segment) * size + F.greatest(F.lit(0), longer - (parts - segment)) + 1
-    return start.cast("int"), (size + (longer >= parts - segment).cast("int")).cast("int")
 
+def probe_keys(line: Column, length: Column, number: Column, width: Column, sizes: Column) -> Column:
+    """Keys of all substrings of the given sizes, for a length class and the width of its stretches."""
+    def keys(size: Column, start: Column) -> Column:
+        block = {"text": F.substring(line, start + 1, F.lit(BLOCK) + size)}
+        return computed_once(block, lambda b: F.transform(
+            F.sequence(F.lit(0), F.least(F.lit(BLOCK - 1), length - size - start)),
+            lambda i: part_key(number, F.floor((start + i) / width), F.substring(b["text"], i + 1, size))))
 
-def index_keys(line: Column, length: Column, edits: int) -> Column:
-    parts = edits + 1
-    bounds = [segment_bounds(length, i, parts) for i in range(parts)]
-    return F.array(*[segment_key(i, length, F.substring(line, *bounds[i])) for i in range(parts)])
+    return F.flatten(F.transform(F.filter(sizes, lambda size: size <= length), lambda size: F.flatten(
+        F.transform(F.sequence(F.lit(0), length - size, F.lit(BLOCK)), lambda start: keys(size, start)))))
 
 
-def probe_keys(line: Column, length: Column, edits: int) -> Column:
-    """Substrings that can be a segment of a line up to ``edits`` shorter: the edits before a
-    segment shift it, and those after it have to make up for the rest of the difference."""
-    parts, keys = edits + 1, []
-    for shorter in range(parts):
-        other = length - shorter
-        for i in range(parts):
-            start, size = segment_bounds(other, i, parts)
-            for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1):
-                place = start + shift
-                fits = (place >= 1) & (place + size - 1 <= length) & (other >= parts)
-                keys.append(F.when(fits, segment_key(i, other, F.substring(line, place, size))))
-    return F.array_distinct(F.array_compact(F.array(*keys)))
+def segment_sizes(length: Column, edits: int, percent: int, short_percent: int) -> Column:
+    """Sizes of the segments of all lines that are as long, or longer by no more than their allowed edits."""
+    longest = F.greatest(F.ceil(length * 100 / (100 - percent)).cast("int"), length + edits)
+    allowed = lambda n: allowed_edits(n, edits, percent, short_percent)
+    fitting = F.filter(F.sequence(length, longest), lambda n: n - allowed(n) <= length)
+    return F.array_distinct(F.transform(fitting, lambda n: F.floor(n / (allowed(n) + 1)).cast("int")))
 
 
-def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Edit distance of two arrays of letters, or NULL above ``edits``.
+def link_lines(lines: DataFrame, edits: int = 2, percent: int = 10, short_percent: int = 20) -> DataFrame:
+    """Pairs of distinct lines (``key``, ``line``) that are near: ``a``, ``b`` and ``distance``.
 
-    Bit ``d + edits`` of the number for ``e`` edits is set while a stretch of ``a`` can be turned
-    into one of ``b`` that is ``d`` letters longer with ``e`` edits. Each letter of ``a`` moves
-    all diagonals of the band at once.
+    At most ``percent`` % of the letters of the longer line may differ. In short lines it may be
+    ``edits`` letters, if these are at most ``short_percent`` %.
     """
-    band = (1 << (2 * edits + 1)) - 1
-
-    def equal(letter: Column, at: Column) -> Column:
-        return sum((F.when(F.get(b, at + d) == letter, 1 << (d + edits)).otherwise(0) for d in range(-edits, edits + 1)), F.lit(0))
-
-    def step(state: Column, same: Column) -> Column:
-        moved: list[Column] = []
-        for e in range(edits + 1):
-            old = state[f"e{e}"]
-            new = old.bitwiseAND(same)
-            if e:
-                less = state[f"e{e - 1}"]
-                new = new.bitwiseOR(less).bitwiseOR(F.shiftright(less, 1)).bitwiseOR(F.shiftleft(moved[-1], 1)).bitwiseAND(F.lit(band))
-            moved.append(new)
-        return F.struct(*[m.cast("int").alias(f"e{e}") for e, m in enumerate(moved)])
-
-    begin = F.struct(*[F.lit(((1 << (e + 1)) - 1) << edits).cast("int").alias(f"e{e}") for e in range(edits + 1)])
-    place = F.size(b) - F.size(a) + edits
-    return F.aggregate(F.transform(a, equal), begin, step, lambda s: F.coalesce(*[
-        F.when(F.call_function("shiftright", s[f"e{e}"], place).bitwiseAND(F.lit(1)) == 1, F.lit(e)) for e in range(edits + 1)]))
-
-
-def link_lines(lines: DataFrame, edits: int = 2, percent: int = 20) -> DataFrame:
-    """Pairs of distinct lines (``key``, ``line``) that are near: ``a``, ``b`` and ``distance``,
-    at most ``edits`` and at most ``percent`` % of the letters of the longer line."""
-    sized = lines.withColumn("length", F.length("line")).filter((F.col("length") + edits) * percent >= 100)
-    index = sized.filter(F.col("length") > edits).select(F.col("key").alias("a"), F.explode(index_keys(F.col("line"), F.col("length"), edits)).alias("part"))
-    probes = sized.select(F.col("key").alias("b"), F.explode(probe_keys(F.col("line"), F.col("length"), edits)).alias("part"))
+    rule = (edits, percent, short_percent)
+    length = F.length("line")
+    sized = {"line": F.col("line"), "length": length, "allowed": allowed_edits(length, *rule)}
+    number = length_class(length, percent)
+    probing = {"line": F.col("line"), "length": length, "number": number, "width": class_width(number, percent), "sizes": segment_sizes(length, *rule)}
+    index = lines.filter(sized["allowed"] > 0).select(F.col("key").alias("a"), F.explode(computed_once(
+        sized, lambda v: index_keys(v["line"], v["length"], v["allowed"], percent))).alias("part"))
+    probes = lines.select(F.col("key").alias("b"), F.explode(computed_once(
+        probing, lambda v: probe_keys(v["line"], v["length"], v["number"], v["width"], v["sizes"]))).alias("part"))
     pairs = stored(index.join(probes, "part").filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     # Written first, so that its size is known and most lines need not be moved to meet it.
     involved = stored(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct(), "line-involved")
-    texts = stored(sized.join(involved, "key").select("key", "line"), "line-texts")
-    letters = F.array(F.struct(F.split("a_line", "").alias("a"), F.split("b_line", "").alias("b")))  # split once a pair
+    texts = stored(lines.join(involved, "key").select("key", "line"), "line-texts")
+    most = allowed_edits(F.greatest(F.length("a_line"), F.length("b_line")), *rule)
     verified = pairs.join(texts.toDF("a", "a_line"), "a").join(texts.toDF("b", "b_line"), "b").select(
-        "a", "b", F.greatest(F.length("a_line"), F.length("b_line")).alias("longer"),
-        F.explode(F.transform(letters, lambda pair: within_edits(pair["a"], pair["b"], edits))).alias("distance"))
-    return verified.filter(F.col("distance") * 100 <= F.col("longer") * percent).select("a", "b", "distance")
+        "a", "b", F.call_function("levenshtein", F.col("a_line"), F.col("b_line"), most).alias("distance"))
+    return verified.filter("distance >= 0")
 
 
-def find_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 2) -> DataFrame:
+def find_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 10) -> DataFrame:
     """One row per line with a letter, digit or sign in it: ``id``, ``line_number`` (from 1),
-    ``class_id`` (equal lines share it), ``links`` (different lines within the edit distance)
+    ``class_id`` (equal lines share it), ``links`` (different lines within ``percent`` % edits)
     and ``kept``: no equal or near line comes earlier in the table.
 
     NULL and empty texts have no lines. White space at the ends of a line is ignored.
@@ -106,7 +123,7 @@ def find_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     lines = stored(rows, "lines")
     firsts = lines.groupBy("digest").agg(F.min("key").alias("class_id"))
     classes = stored(lines.select("line", "key").groupBy("line").agg(F.min("key").alias("key")), "line-classes")
-    links = stored(link_lines(classes, edits), "line-links")
+    links = stored(link_lines(classes, percent=percent), "line-links")
     near = links.select(F.col("a").alias("class_id"), F.col("b").alias("other")).union(links.select("b", "a"))
     near = near.groupBy("class_id").agg(F.count("*").alias("links"), F.min("other").alias("earliest"))
     found = lines.join(firsts, "digest").select("id", "line_number", "key", "class_id").join(near, "class_id", "left")

@@ -144,6 +144,26 @@ def test_near_lines_match_all_pairs(spark):
     assert found == want and want
 
 
+def test_allowed_edits_grow_with_the_line(spark):
+    rng = random.Random(7)
+    lines = []
+    for size in (28, 45, 83, 110, 170, 600):
+        base = "".join(rng.choice("abcdé ") for _ in range(size))
+        lines.append(base)
+        for edits in (2, size // 20, size // 10, size // 10 + 1, size // 8):
+            for kinds in ("swap", "cut", "add", "swap cut add"):
+                copy = list(base)
+                for _ in range(edits):
+                    kind, place = rng.choice(kinds.split()), rng.randrange(len(copy))
+                    copy[place:place + (kind != "add")] = [] if kind == "cut" else ["x"]
+                lines.append("".join(copy))
+    lines = list(dict.fromkeys(lines))
+    found = {(r.a, r.b, r.distance) for r in line_dedup.link_lines(spark.createDataFrame(list(enumerate(lines)), "key long, line string")).collect()}
+    want = {(i, j, d) for j, b in enumerate(lines) for i, a in enumerate(lines[:j]) if abs(len(a) - len(b)) <= 70
+            if (d := edit_distance(a, b)) <= max(2, max(len(a), len(b)) // 10)}
+    assert found == want and max(d for _, _, d in want) > 50
+
+
 def test_repeated_lines(spark, empty):
     docs = spark.createDataFrame([(1, "the first line\n\nanother text here"), (2, "the first line \nthe frst line"), (3, None)], "doc_id long, text string")
     found = {(r.id, r.line_number): (r.links, r.kept) for r in line_dedup.find_repeated_lines(docs).collect()}
