@@ -359,13 +359,21 @@ def raw_staging_land(spark: SparkSession, base: str, extracted_at: dt.datetime =
 
 # --- landing area -------------------------------------------------------------------------------
 
+DELIMITED_TYPES = ("csv", "tsv", "txt")
+JSON_TYPES = ("json", "jsonl")
+
+
+def with_file_type(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("file_type", F.lower(F.substring_index("file_name", ".", -1)))
+
+
 def landing_records(lines: DataFrame) -> DataFrame:
     """One row per record of every dropped file, by its declared type (extension):
     delimited text (.csv, .tsv, .txt) by its own header, JSON Lines (.json, .jsonl)
-    one object per line. Each record is a map of field name to text."""
-    ext = F.lower(F.substring_index("file_name", ".", -1))
-    typed = lines.withColumn("file_type", ext)
-    delimited = typed.where(F.col("file_type").isin("csv", "tsv", "txt"))
+    one object per line. Each record is a map of field name to text. Lines of files of
+    any other type are in ``unknown_type_lines``."""
+    typed = with_file_type(lines)
+    delimited = typed.where(F.col("file_type").isin(*DELIMITED_TYPES))
     heads = file_headers(delimited)
     parsed = parse_lines(delimited.drop("file_type"), fields=[], headers=heads)
     recs = (parsed.where("_ok").join(heads.select(F.col("file_name").alias("source_file"), "header_names",
@@ -378,13 +386,24 @@ def landing_records(lines: DataFrame) -> DataFrame:
         F.array_position(F.col("header_names"), k) == i + 1, k).otherwise(F.concat(k, F.lit("#"), i + 1)))
     d = recs.select("source_file", F.lower(F.substring_index("source_file", ".", -1)).alias("file_type"),
                     "line_number", F.map_from_arrays(keys, unq).alias("record"))
-    j = (typed.where(F.col("file_type").isin("json", "jsonl"))
+    j = (typed.where(F.col("file_type").isin(*JSON_TYPES))
          .select(F.col("file_name").alias("source_file"), "file_type", "line_number",
                  F.from_json("line", "map<string,string>").alias("record"))
          .where(F.col("record").isNotNull()))
     return d.unionByName(j)
 
 
+def unknown_type_lines(lines: DataFrame) -> DataFrame:
+    """Lines of dropped files whose type (extension) is not one that ``landing_records`` reads."""
+    known = F.coalesce(F.col("file_type").isin(*DELIMITED_TYPES, *JSON_TYPES), F.lit(False))
+    return with_file_type(lines).where(~known).select(F.col("file_name").alias("source_file"), "file_type", "line_number", "line")
+
+
+def landing_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Every line of the dropped files that the landing scan can't read by their type."""
+    return unknown_type_lines(read_table(spark, base, "landing_lines"))
+
+
 def landing_scan(spark: SparkSession, base: str) -> DataFrame:
     """Every dropped file read by its declared type into one row per record."""
     return landing_records(read_table(spark, base, "landing_lines"))

@@ -5,6 +5,7 @@ File contents below are made up for the test.
 
 import datetime as dt
 
+from larder.plans.extracts import landing_records, unknown_type_lines
 from larder.sources.landing import file_headers, parse_lines, scan_sales
 
 MOD = dt.datetime(2024, 5, 1, 12, 0)
@@ -59,3 +60,11 @@ def test_quote_inside_a_plain_field_is_text(spark):
     files = {"q.csv": ["transaction_id,product_name,price", 'T1,Viv"id Helmet,3.00', 'T2,"a ""b"", c",4.00', 'T3,"open,5.00']}
     rows = {r["transaction_id"]: r["product_name"] for r in scan_sales(lines_frame(spark, files)).collect()}
     assert rows == {"T1": 'Viv"id Helmet', "T2": 'a "b", c'}
+
+
+def test_files_of_unknown_type_are_set_apart(spark):
+    lines = spark.createDataFrame(
+        [("a.csv", 1, "x,y"), ("a.csv", 2, "1,2"), ("b.json", 1, '{"x": "3"}'), ("c.xml", 1, "<x>4</x>"), ("README", 1, "words"), (None, 1, "lost")],
+        "file_name string, line_number int, line string").selectExpr("*", "timestamp_ntz'2024-01-01 00:00:00' AS modified_at")
+    assert {r.source_file for r in landing_records(lines).collect()} == {"a.csv", "b.json"}
+    assert {(r.source_file, r.line) for r in unknown_type_lines(lines).collect()} == {("c.xml", "<x>4</x>"), ("README", "words"), (None, "lost")}
