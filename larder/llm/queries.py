@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import decontaminate, exact_dedup, language_id, licenses, line_dedup, near_dedup, sharding, token_counts, warc, word_bpe
+from larder.llm import decontaminate, exact_dedup, language_id, licenses, line_dedup, near_dedup, packing, sharding, token_counts, warc, word_bpe
 from larder.session import scratch_dir
 from larder.sources.tables import read_table
 
@@ -102,3 +102,11 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the documents with its class of equal lines and its number of near lines."""
     return line_dedup.find_repeated_lines(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens: where each piece lies, with a checksum of its ids."""
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as f:
+        spec = f.read()
+    pieces = packing.pack_documents(read_table(spark, folder, "documents").select("doc_id", "text"), spec)
+    return pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
