@@ -3,8 +3,9 @@
 Words within one edit are found by pivotal grams. All bigrams have one order, the rarest first. Each
 word indexes two bigrams that don't overlap (its pivots), of which one edit leaves at least one whole,
 and probes the index with its prefix: the first three bigrams in that order, which hold the pivots.
-An edit lies either behind a whole pivot or before it, so a pivot only meets the same bigram where
-everything up to it, or everything from it on, is equal, in a word of fitting length.
+An edit lies behind the first pivot or before the second. So the first only meets the same bigram
+where everything up to it is equal, and the second where everything from it on is equal, in words of
+fitting length.
 """
 
 from __future__ import annotations
@@ -94,9 +95,9 @@ def gram_keys(counts: np.ndarray):
                 prefix = [i for i, r in enumerate(ranks) if r <= last]
                 pivots = cheapest_pivots([(i, int(counts[crc32(word[i:i + 2].encode()) % GRAM_SLOTS])) for i in prefix])
                 for i in prefix:
-                    for side, text in (("<", word[:i + 2]), (">", word[i:])):
+                    for side, text, pivot in (("<", word[:i + 2], pivots[0]), (">", word[i:], pivots[1])):
                         found.append((f"{side}{len(word)}{text}", word, n, last, False))
-                        if i in pivots:
+                        if i == pivot:
                             found += [(f"{side}{size}{text}", word, n, last, True) for size in range(len(word) - 1, len(word) + 2)]
             columns = list(zip(*found)) or [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
@@ -116,8 +117,8 @@ def near_words(words: DataFrame) -> DataFrame:
     probes = keys.where("NOT pivot").select("key", F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("last").alias("near_last"))
     # Of two words, the one whose prefix ends first is found through its pivots.
     met = index.join(probes, "key").where("last <= near_last AND word <> near").where(F.levenshtein("word", "near", 1) == 1)
-    pairs = met.select("word", "n", "near", "near_n")
-    return pairs.union(pairs.select("near", "near_n", "word", "n")).distinct()
+    swapped = [F.col(c).alias(name) for c, name in (("near", "word"), ("near_n", "n"), ("word", "near"), ("n", "near_n"))]
+    return met.select(F.inline(F.array(F.struct("word", "n", "near", "near_n"), F.struct(*swapped)))).distinct()
 
 
 def last_forms(forms: DataFrame) -> DataFrame:
