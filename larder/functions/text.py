@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 # Email shape: word characters (Unicode), dots or hyphens, '@', domain, dot, suffix.
 EMAIL_PATTERN = r"^[\w.-]+@[\w.-]+\.\w+"
+EMAIL_PATTERN_RE2 = r"[\p{L}\p{N}_.-]+@[\p{L}\p{N}_.-]+\.[\p{L}\p{N}_]+"  # the same for engines whose \w is ASCII only
 # Russian mobile number in international form: '+7' and ten digits.
 PHONE_PATTERN = r"^\+7\d{10}"
 

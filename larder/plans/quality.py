@@ -28,7 +28,7 @@ from larder.sources.tables import read_table
 KNOWN_CITIES = ["Northgate", "Riverton", "Lakemont", "Starograd", "Halvik"]
 STRUCTURE_COLUMNS = ["customer_id", "email", "first_name", "age", "city", "phone"]
 # Duck-typed forms of the email and phone shapes (RE2 has no Unicode \w).
-_EMAIL_RE2 = r"[\p{L}\p{N}_.-]+@[\p{L}\p{N}_.-]+\.[\p{L}\p{N}_]+"
+_EMAIL_RE2 = T.EMAIL_PATTERN_RE2
 _PHONE_RE2 = r"\+7[0-9]{10}"
 REPORT_COLUMNS = ["level", "rule", "valid_count", "invalid_count", "pass_rate", "status"]
 
