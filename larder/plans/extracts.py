@@ -25,6 +25,7 @@ from larder.sources.tables import read_table
 
 EVENT_COLUMNS = ["event_id", "user_id", "event_type", "event_date", "event_timestamp", "page", "session_id",
                  "product_id", "view_duration_seconds", "created_at"]
+WHOLE_EVENT_COLUMNS = [*EVENT_COLUMNS[:-1], "metadata", "created_at"]
 
 
 # --- documents ------------------------------------------------------------------------
@@ -131,12 +132,12 @@ def closed_extract(df: DataFrame, column: str, start, end) -> DataFrame:
 def events_half_open_extract(spark: SparkSession, base: str, start: dt.datetime = DEFAULT_RANGE[0],
                              end: dt.datetime | None = DEFAULT_RANGE[1]) -> DataFrame:
     """Site events in [start, end) of their event time."""
-    ev = read_table(spark, base, "site_events").select(*EVENT_COLUMNS)
+    ev = read_table(spark, base, "site_events").select(*WHOLE_EVENT_COLUMNS)
     return half_open_extract(ev, "event_timestamp", as_timestamp(start), None if end is None else as_timestamp(end))
 
 
 EVENTS_HALF_OPEN_SQL = f"""
-SELECT {", ".join(EVENT_COLUMNS)} FROM site_events
+SELECT {", ".join(WHOLE_EVENT_COLUMNS)} FROM site_events
 WHERE event_timestamp >= TIMESTAMP '{DEFAULT_RANGE[0]}' AND event_timestamp < TIMESTAMP '{DEFAULT_RANGE[1]}'
 """
 

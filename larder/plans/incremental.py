@@ -13,11 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.dates import ntz_literal
 from larder.plans.inputs import LATEST_ORDERS_CTE, ORDER_VERSION
 from larder.session import work_dir
 from larder.sources.documents import normalize_payment_docs, unreadable_docs
 from larder.sources.tables import read_table, table_path
 from larder.streaming.incremental import run_increments
+from larder.streaming.lookback import report_late, run_with_lookback
 from larder.streaming.streams import (file_stream, ingest_unique_events, maintain_latest_state, read_sink,
                                       read_state)
 
@@ -122,3 +124,34 @@ ORDER_STATE_SQL = f"""
 WITH {LATEST_ORDERS_CTE}
 SELECT {", ".join(ORDER_STATE_COLUMNS)} FROM latest_orders
 """
+
+
+EVENT_FIELDS = ["event_id", "user_id", "event_type", "event_timestamp", "created_at"]
+
+
+def month_starts(first: dt.datetime, last: dt.datetime) -> list[dt.datetime]:
+    """Midnights of the first days of months later than ``first``, through the first one later than ``last``."""
+    starts, year, month = [], first.year, first.month
+    while not starts or starts[-1] <= last:
+        year, month = (year, month + 1) if month < 12 else (year + 1, 1)
+        starts.append(dt.datetime(year, month, 1))
+    return starts
+
+
+def events_with_lookback(spark: SparkSession, base: str, lookback: dt.timedelta = dt.timedelta(days=7), cutoffs: list[dt.datetime] | None = None,
+                         target: str | None = None) -> DataFrame:
+    """Site events extracted by event time, month after month; late arrivals are still taken, each event once.
+
+    Run k sees the events that arrived by its cutoff. Batches, marks and the events that came too late for
+    every run are kept in ``target``, where a repeated call takes up the work.
+    """
+    root = target or work_dir(spark, "events_lookback")
+    events = read_table(spark, base, "site_events").select(*EVENT_FIELDS)
+    first, last = events.agg(F.min("created_at"), F.max("created_at")).first()
+    if first is None:
+        return events.select(F.lit(0).alias("batch_no"), *EVENT_FIELDS)
+    cutoffs = cutoffs or month_starts(first, last)
+    arrived = lambda run: events.where(F.col("created_at") <= ntz_literal(cutoffs[run - 1]))
+    taken = run_with_lookback(spark, arrived, range(1, len(cutoffs) + 1), "event_id", "event_timestamp", root, lookback)
+    report_late(events, taken, "event_id", work_dir(spark, "late_events"))
+    return taken.select("batch_no", *EVENT_FIELDS)

@@ -11,7 +11,7 @@ from larder.functions.dates import micros_between
 from larder.functions.text import is_valid_email
 from larder.operators.ordered import global_row_number
 from larder.plans.inputs import LATEST_ORDERS_CTE, latest_orders
-from larder.session import scratch_dir, stored
+from larder.session import stored, work_dir
 from larder.sources.tables import read_table
 
 
@@ -60,13 +60,13 @@ FROM c LEFT JOIN o ON c.customer_id = o.customer_id LEFT JOIN f ON c.customer_id
 """
 
 
-def delivery_facts(spark: SparkSession, base: str) -> DataFrame:
+def delivery_facts(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Courier deliveries with their order, duration, and whether they met the slot booked before pickup.
 
-    The facts are written to the job's work folder and read back; deliveries of unknown orders
-    go to the table ``unknown_orders`` beside them.
+    The facts are written to ``target`` (by default a new folder below the checkpoint folder) and read
+    back; deliveries of unknown orders go to the table ``unknown_orders`` beside them.
     """
-    target = scratch_dir(spark, "delivery-facts")
+    target = target or work_dir(spark, "delivery-facts")
     deliveries = read_table(spark, base, "deliveries")
     orders = latest_orders(spark, base).select("order_id", "customer_id", "order_date")
     slots = read_table(spark, base, "delivery_slots").select("order_id", "booking_id", "slot_end", "booked_at")

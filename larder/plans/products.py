@@ -9,7 +9,7 @@ from larder.functions.dates import month_text
 from larder.functions.text import empty_to_null, strip_ws
 from larder.operators.warehouse import OPEN_END, daily_rows, surrogate_key
 from larder.plans.inputs import LATEST_ORDERS_CTE, latest_orders
-from larder.session import scratch_dir, stored
+from larder.session import stored, work_dir
 from larder.sources.tables import read_table
 
 TRACKED = ["price", "cost", "category"]
@@ -44,9 +44,12 @@ def load_product_dimension(days: DataFrame, target: str) -> None:
         F.col("following").isNull().alias("is_current")).write.parquet(f"{target}/versions")
 
 
-def product_dimension(spark: SparkSession, base: str) -> DataFrame:
-    """Every version of every product by price, cost and category, with the days it was valid."""
-    target = scratch_dir(spark, "product-dimension")
+def product_dimension(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Every version of every product by price, cost and category, with the days it was valid.
+
+    The snapshot stays in ``target``, by default a new folder below the checkpoint folder.
+    """
+    target = target or work_dir(spark, "product-dimension")
     load_product_dimension(product_days(spark, base, *TIE), target)
     return spark.read.parquet(f"{target}/versions")
 
@@ -82,11 +85,11 @@ def cost_lines(lines: DataFrame, days: DataFrame) -> DataFrame:
     return sold.join(valid, "product_id").where("day >= _day AND (until IS NULL OR day < until)").drop("_day", "until")
 
 
-def monthly_margin(spark: SparkSession, base: str) -> DataFrame:
+def monthly_margin(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Units, revenue, cost and margin per month and category, each line at the cost of its day.
 
-    Lines without a price or a known cost are set aside in the table ``uncosted`` of the job's
-    work folder.
+    Lines without a price or a known cost are set aside in the table ``uncosted`` in ``target``, by
+    default a new folder below the checkpoint folder.
     """
     orders = latest_orders(spark, base).select("order_id", F.to_date("order_date").alias("day"))
     lines = read_table(spark, base, "order_lines").select("item_id", "order_id", "product_id", "quantity", "unit_price")
@@ -94,7 +97,7 @@ def monthly_margin(spark: SparkSession, base: str) -> DataFrame:
     costed = stored(cost_lines(lines, product_days(spark, base, *TRACKED)), "costed-days")
     rejected = lines.where("unit_price IS NULL").union(
         lines.where("unit_price IS NOT NULL").join(costed, ["product_id", "day"], "left_anti").select(lines.columns))
-    rejected.write.parquet(f"{scratch_dir(spark, 'monthly-margin')}/uncosted")
+    rejected.write.parquet(f"{target or work_dir(spark, 'monthly-margin')}/uncosted")
     sums = costed.groupBy(month_text("day").alias("order_month"), "category").agg(
         F.sum("units").alias("units"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
         F.sum(F.col("units") * F.col("unit_cost")).cast("decimal(38,2)").alias("cost"))

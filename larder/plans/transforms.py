@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.dates import month_text, parse_mixed_date
 from larder.functions.text import strip_ws
-from larder.operators.dedupe import keep_per_key
+from larder.operators.dedupe import keep_per_key, latest_per_key
 from larder.operators.transform import (add_columns, aggregate_data, categorize_numeric, convert_types,
                                         encode_categories, merge_columns, normalize_minmax, normalize_zscore,
                                         pivot_data, split_column, unpivot_data)
@@ -27,13 +27,21 @@ QUANTITY_BINS = [0, 1, 3, 10, 100]
 QUANTITY_LABELS = ["single", "few", "many", "bulk"]
 
 
+# The report dates an order by its latest version; of versions changed at once, by the latest date.
+DATED_ORDERS_CTE = """dated_orders AS (
+  SELECT order_id, order_date, total_amount FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, order_date DESC NULLS LAST,
+      total_amount DESC NULLS LAST) AS _rn FROM shop_orders) WHERE _rn = 1)"""
+
+
 def order_line_features(spark: SparkSession, base: str) -> DataFrame:
     """Order lines of known orders with typed columns, features and bins.
 
-    Each line takes the order date and total of its order's latest version.
+    Each line takes the order date and total of its order's latest version (ties: the latest order date).
     """
-    orders = latest_orders(spark, base).select("order_id", "order_date",
-                                               F.col("total_amount").alias("order_total"))
+    versions = read_table(spark, base, "shop_orders").select("order_id", "updated_at", "order_date", "total_amount")
+    orders = latest_per_key(versions, ["order_id"], ["updated_at", "order_date", "total_amount"]).select(
+        "order_id", "order_date", F.col("total_amount").alias("order_total"))
     lines = read_table(spark, base, "order_lines").join(orders, "order_id", "inner")
     lines = convert_types(lines, {"quantity": "int", "order_date": "datetime"})
     lines = add_columns(lines, {
@@ -67,12 +75,12 @@ def monthly_orders(spark: SparkSession, base: str) -> DataFrame:
 
 
 MONTHLY_ORDER_TOTALS_SQL = f"""
-WITH {LATEST_ORDERS_CTE}
+WITH {DATED_ORDERS_CTE}
 SELECT CAST(year(o.order_date) AS INTEGER) AS order_year, CAST(month(o.order_date) AS INTEGER) AS order_month,
        count(l.order_id) AS order_id_count, CAST(coalesce(sum(l.quantity), 0) AS BIGINT) AS quantity_sum,
        avg(l.unit_price)::DOUBLE AS price_mean,
        CAST(coalesce(sum(l.quantity * l.unit_price), 0) AS DECIMAL(38,2)) AS total_check_sum
-FROM order_lines l JOIN latest_orders o ON l.order_id = o.order_id
+FROM order_lines l JOIN dated_orders o ON l.order_id = o.order_id
 GROUP BY 1, 2
 """
 
@@ -229,11 +237,11 @@ def _bins_sql(col: str, bins, labels) -> str:
 
 
 ORDER_LINE_DETAILS_SQL = f"""
-WITH {LATEST_ORDERS_CTE},
+WITH {DATED_ORDERS_CTE},
 d AS (SELECT l.item_id, l.order_id, l.product_id, l.quantity::BIGINT AS quantity, l.unit_price, l.total_price,
         o.order_date, l.quantity * l.unit_price AS total_check, year(o.order_date)::INTEGER AS order_year,
         month(o.order_date)::INTEGER AS order_month, o.total_amount > 1000 AS is_large_order
-      FROM order_lines l JOIN latest_orders o ON l.order_id = o.order_id),
+      FROM order_lines l JOIN dated_orders o ON l.order_id = o.order_id),
 s AS (SELECT min(total_check::DOUBLE) AS mn, max(total_check::DOUBLE) AS mx FROM d)
 SELECT d.*, {_bins_sql("total_check", AMOUNT_BINS, AMOUNT_LABELS)} AS amount_category,
        {_bins_sql("quantity", QUANTITY_BINS, QUANTITY_LABELS)} AS quantity_category,

@@ -20,6 +20,7 @@ from larder.operators.warehouse import (asof_lookup, daily_dimension, date_dimen
 from larder.plans.inputs import (CUSTOMER_TRACKED, CUSTOMER_VERSION, DEFAULT_AS_OF, LATEST_ORDERS_CTE,
                                  ORDER_VERSION, as_timestamp, latest_orders, latest_products)
 from larder.session import work_dir
+from larder.sources.published import PublishedTables
 from larder.sources.tables import read_table
 
 CUSTOMER_TIE = CUSTOMER_VERSION[1:]
@@ -301,12 +302,20 @@ ORDER_TABLE_COLUMNS = ["order_id", "customer_id", "order_date", "total_amount",
                        "updated_at"]
 
 
-def orders_upsert(spark: SparkSession, base: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """The order table after upserting the batch of versions changed after ``cutoff``."""
-    o = read_table(spark, base, "shop_orders")
-    target = latest_per_key(o.where(F.col("updated_at") <= as_timestamp(cutoff)), ["order_id"], ORDER_VERSION)
-    batch = latest_per_key(o.where(F.col("updated_at") > as_timestamp(cutoff)), ["order_id"], ORDER_VERSION)
-    return upsert(target.select(*ORDER_TABLE_COLUMNS), batch.select(*ORDER_TABLE_COLUMNS), ["order_id"])
+def orders_upsert(spark: SparkSession, base: str, cutoff: dt.datetime = DEFAULT_CUTOFF, ids_per_part: int = 1_000_000,
+                  target: str | None = None) -> DataFrame:
+    """The order table after upserting the batch of versions changed after ``cutoff``.
+
+    The table is kept in ranges of order ids below ``target`` (by default a new folder), and only those
+    that the batch touches are written anew.
+    """
+    o = read_table(spark, base, "shop_orders").select("order_id", *ORDER_VERSION)
+    part = F.floor(F.col("order_id") / ids_per_part).alias("id_range")
+    latest = lambda rows: latest_per_key(rows, ["order_id"], ORDER_VERSION).select(*ORDER_TABLE_COLUMNS, part)
+    table = PublishedTables(spark, target or work_dir(spark, "order-table"))
+    table.upsert("orders", latest(o.where(F.col("updated_at") <= as_timestamp(cutoff))), ["order_id"], "id_range")
+    table.upsert("orders", latest(o.where(F.col("updated_at") > as_timestamp(cutoff))), ["order_id"], "id_range")
+    return table.read("orders").select(*ORDER_TABLE_COLUMNS)
 
 
 ORDERS_AFTER_UPSERT_SQL = f"""

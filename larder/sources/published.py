@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from larder.operators.warehouse import upsert
+
 
 class PublishedTables:
     """The tables below ``root``; each may be divided by a column, such as the day, and replaced in parts."""
@@ -59,6 +61,20 @@ class PublishedTables:
             check(written)
         self.commit(number + 1, current)
 
+    def upsert(self, name: str, batch: DataFrame, keys: Sequence[str], part: str) -> None:
+        """Replace rows by key with those of ``batch`` and insert new keys; a repeated batch changes nothing.
+
+        The column ``part`` divides the table and must follow from the keys, such as a range of ids. Only
+        parts that the batch touches are read and written anew.
+        """
+        touched = [str(r[0]) for r in batch.select(part).distinct().collect()]
+        merged = batch
+        if name in self.manifest():
+            current = self.read(name)
+            within = F.col(part).isin([F.lit(p).cast(current.schema[part].dataType) for p in touched])
+            merged = upsert(current.where(within), batch, keys)
+        self.publish({name: merged}, part, touched)
+
     def commit(self, number: int, manifest: dict) -> None:
         draft, target = self.path(f"{self.root}/manifests/draft-{uuid.uuid4().hex}"), self.path(f"{self.root}/manifests/{number}.json")
         out = self.files.create(draft, False)

@@ -33,12 +33,12 @@ def _norm(v, digits=6):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict(), digits)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict(recursive=True), digits)
     return v
 
 

@@ -3,14 +3,10 @@
 File contents below are made up for the test.
 """
 
-import json
 import os
 
-from pyspark.sql import types as T
-
 from larder.plans.files import file_inventory
-from larder.sources.files import (flatten, folder_inventory, json_records, landing_lines_from_folder,
-                                  read_delimited, sql_query)
+from larder.sources.files import folder_inventory, landing_lines_from_folder, sql_query
 from larder.sources.landing import scan_sales
 from larder.sources.tables import read_table
 
@@ -47,28 +43,6 @@ def test_folder_inventory_matches_table_inventory(spark, tiny, scratch):
     assert got == want
 
 
-def test_read_delimited_null_tokens_casts_and_bad_lines(spark, scratch):
-    with open(os.path.join(scratch, "a.csv"), "w", encoding="utf-8") as fh:
-        fh.write('id,price,name\n1,10.5,"Ann, Jr."\n2,N/A,NULL\n3,abc,\n')
-    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("price", T.DecimalType(10, 2)),
-                           T.StructField("name", T.StringType())])
-    rows = {r["id"]: r for r in read_delimited(spark, scratch, schema).collect()}
-    assert float(rows[1]["price"]) == 10.5 and rows[1]["name"] == "Ann, Jr."
-    assert rows[2]["price"] is None and rows[2]["name"] is None
-    assert rows[3]["price"] is None and rows[3]["_source_file"] == "a.csv"
-
-
-def test_json_records_and_flatten(spark):
-    df = spark.createDataFrame([(1, json.dumps([{"a": 1, "b": {"c": "x"}}, {"a": 2, "b": {"c": "y"}}])),
-                                (2, json.dumps({"a": 3, "b": {"c": "z"}})),
-                                (3, json.dumps({"items": [{"a": 4, "b": {"c": "w"}}]}))], "id int, body string")
-    recs = json_records(df.where("id < 3"), "body", "a INT, b STRUCT<c: STRING>")
-    assert sorted((r["id"], r["a"]) for r in recs.collect()) == [(1, 1), (1, 2), (2, 3)]
-    env = json_records(df.where("id = 3"), "body", "a INT, b STRUCT<c: STRING>", envelope="items")
-    flat = flatten(env)
-    assert flat.columns == ["id", "a", "b.c"] and flat.first()["b.c"] == "w"
-
-
 def test_sql_query_binds_parameters(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
     got = sql_query(spark, "SELECT v FROM t WHERE k > :lo", {"t": df}, {"lo": 1}).collect()

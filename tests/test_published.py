@@ -40,6 +40,18 @@ def test_only_the_named_days_are_replaced(spark, scratch):
     assert rows(tables.read("t")) == [(DAY, 1), (DAY + dt.timedelta(1), 20)]
 
 
+def test_upsert_writes_only_the_parts_it_touches(spark, scratch):
+    tables = PublishedTables(spark, scratch)
+    table = lambda *values: spark.createDataFrame([(i, i // 10, v) for i, v in values], "id bigint, part bigint, v string")
+    tables.upsert("t", table(*[(i, "old") for i in range(40)]), ["id"], "part")
+    first = tables.manifest()["t"]["parts"]
+    for _ in range(2):
+        tables.upsert("t", table((12, "new"), (45, "added")), ["id"], "part")
+        assert {r.id: r.v for r in tables.read("t").collect()} == dict.fromkeys(range(40), "old") | {12: "new", 45: "added"}
+    now = tables.manifest()["t"]["parts"]
+    assert {part for part, folder in now.items() if first.get(part) != folder} == {"1", "4"}
+
+
 def test_a_day_run_again_changes_nothing(spark, tiny, scratch):
     report = rows(load_days(spark, tiny, target=scratch))
     tables = PublishedTables(spark, scratch)

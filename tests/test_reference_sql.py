@@ -4,7 +4,7 @@ on the regular tables and on the small tables with NULLs, repeats and odd keys."
 import pytest
 
 from helpers import assert_same
-from larder.plans import cleaning, extracts, files, incremental, overview, products, quality, reports, transforms, warehouse
+from larder.plans import cleaning, daily_load, documents, extracts, files, incremental, overview, products, quality, reports, transforms, warehouse
 
 CASES = [
     (transforms.monthly_orders, transforms.MONTHLY_ORDER_TOTALS_SQL),
@@ -102,6 +102,9 @@ CASES = [
     (overview.customer_overview, overview.CUSTOMER_OVERVIEW_SQL),
     (overview.delivery_facts, overview.DELIVERY_FACTS_SQL),
     (overview.referential_integrity_report, overview.REFERENTIAL_INTEGRITY_SQL),
+    (documents.order_documents, documents.ORDER_DOCUMENTS_SQL),
+    (daily_load.load_days, daily_load.LOAD_COUNTS_SQL),
+    (daily_load.publish_customer_repair, daily_load.REPAIR_TABLES_SQL),
 ]
 
 
