@@ -7,7 +7,6 @@ ones. The model is learned with Spark from labelled texts.
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,6 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.llm.workers import held
 from larder.session import stored
 
 LETTERS = regex.compile(r"\p{L}+")
@@ -133,12 +133,6 @@ class Identifier:
         return self.languages[best], float(odds[best] / odds.sum())
 
 
-@functools.lru_cache(maxsize=1)
-def worker_identifier(model: LanguageModel) -> Identifier:
-    """One identifier per Python worker, which later tasks find with its cache filled."""
-    return Identifier(model)
-
-
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """``doc`` (struct of the row's own columns), ``lang_pred`` and ``score`` (0 to 1) for each row.
 
@@ -146,7 +140,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     text under a model without languages, gives ``und`` with score 0.
     """
     def identify(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        identifier = worker_identifier(model)
+        identifier = held(Identifier, model)
         for column in texts:
             found = [identifier.identify(t) for t in column.to_pylist()]
             yield pa.StructArray.from_arrays([pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],

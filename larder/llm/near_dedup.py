@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.components import Forest, connected_components
 from larder.llm.shingles import mixed, shingle_sets
+from larder.llm.workers import release_held
 from larder.session import stored
 
 COORDINATES = 64
@@ -54,6 +55,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release_held()
     for batch in batches:
         sizes, digests, signatures = [], [], []
         for s in shingle_sets(batch.column(2)):
@@ -78,6 +80,7 @@ def per_unit(work: Callable[[pa.RecordBatch, np.ndarray], list[tuple[int, int]]]
     """Turn ``work`` on whole units into a function on sorted Arrow batches. It gets several
     units at once with the number of each row's unit, and returns links between rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_held()
         rest: list[pa.RecordBatch] = []
 
         def links(table: pa.RecordBatch, unit: np.ndarray) -> pa.RecordBatch:
@@ -157,6 +160,7 @@ def similar_sets(percent: int) -> Callable:
 
 
 def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release_held()
     for batch in batches:
         for start in range(0, len(batch), 500):
             part = batch.slice(start, 500)

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.llm.word_ids import worker_ids
+from larder.llm.word_ids import WordIds
+from larder.llm.workers import held
 from larder.session import stored
 
 PLAN = "length int, first bigint, last bigint, per_sequence bigint, sequence bigint, place bigint"
@@ -27,7 +28,7 @@ def encoded(docs: DataFrame, spec: str, end_id: int, id_col: str = "doc_id", tex
     end = np.int32(end_id).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_ids(spec)
+        encoder = held(WordIds, spec)
         for batch in batches:
             for start in range(0, len(batch), texts_at_once):
                 part = batch.slice(start, texts_at_once)

@@ -8,7 +8,6 @@ share is therefore encoded once, and a word costs only its own last letters.
 
 from __future__ import annotations
 
-import functools
 import json
 import unicodedata
 from collections.abc import Iterator
@@ -18,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.llm.workers import held
+
 ODD_SPACES = "\x1c\x1d\x1e\x1f"  # white space to str.split, but not to the tokenizer
 
 
@@ -29,12 +30,6 @@ def byte_letters() -> list[str]:
     return [chr(b if b in visible else next(others)) for b in range(256)]
 
 
-@functools.lru_cache(maxsize=1)
-def worker_encoder(spec: str) -> WordEncoder:
-    """One encoder per Python worker, which later tasks find with its cache filled."""
-    return WordEncoder(spec)
-
-
 class WordEncoder:
     """Encodes texts with a word-end byte-level BPE vocabulary (the JSON of a tokenizer file)."""
 
@@ -178,7 +173,7 @@ def encode_texts(docs: DataFrame, spec: str, id_col: str = "doc_id", text_col: s
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(spec)
+        encoder = held(WordEncoder, spec)
         for batch in batches:
             for start in range(0, len(batch), texts_at_once):
                 part = batch.slice(start, texts_at_once)

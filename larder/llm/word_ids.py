@@ -6,8 +6,6 @@ are laid side by side in one array, and every step merges the best pair of each
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 
 from larder.llm.word_bpe import WordEncoder
@@ -16,12 +14,6 @@ NO_MERGE = 1 << 20
 LONG_WORD = 100  # bytes; longer words would need many steps of their own, and go through the trie
 
 
-@functools.lru_cache(maxsize=1)
-def worker_ids(spec: str) -> WordIds:
-    """One encoder per Python worker, which later tasks find with its cache filled."""
-    return WordIds(spec)
-
-
 class WordIds(WordEncoder):
     def __init__(self, spec: str, max_cached: int = 500_000):
         super().__init__(spec, max_cached)
