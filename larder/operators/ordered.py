@@ -44,6 +44,19 @@ def with_order_bucket(df: DataFrame, order_cols: Sequence[str], parts: int | Non
     return stored(ranges.withColumn("_bucket", F.spark_partition_id()), "ordered-ranges")
 
 
+def last_known(df: DataFrame, value: str, order_cols: Sequence[str], parts: int | None = None) -> DataFrame:
+    """Replace ``value``, where it is NULL, by that of the nearest row before it in the global order
+    of ``order_cols`` (of sortable types) that has one."""
+    b = with_order_bucket(df, order_cols, parts)
+    ends = b.groupBy("_bucket").agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order_cols))).alias("_end"))
+    # One row per range, so both this window and the broadcast stay small.
+    before = ends.select("_bucket", F.last("_end", ignorenulls=True).over(
+        Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    w = Window.partitionBy("_bucket").orderBy(*_ordering(order_cols)).rowsBetween(Window.unboundedPreceding, 0)
+    scanned = b.withColumn(value, F.last(value, ignorenulls=True).over(w))
+    return scanned.join(F.broadcast(before), "_bucket", "left").withColumn(value, F.coalesce(value, "_before")).drop("_bucket", "_before")
+
+
 def _shifted(name: str) -> Column:
     """struct(pos, value) with a bucket-local position moved to a global one."""
     return F.when(F.col(name).isNotNull(),

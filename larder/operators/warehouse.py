@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.operators.dedupe import earliest_per_key, latest_per_key
+from larder.operators.ordered import last_known
 
 OPEN_END = dt.date(9999, 12, 31)
 
@@ -145,14 +146,27 @@ def asof_lookup(facts: DataFrame, dim: DataFrame, key: str, at: Column, start: s
     """Attach to each fact the version of its key valid at ``at``.
 
     ``closed_end`` for inclusive ranges (daily dimensions), else half-open with
-    an open end NULL (timestamp dimensions). One equi-join on the key with a
-    range condition; Spark picks broadcast or sort-merge, and adaptive execution
-    splits a skewed key.
+    an open end NULL (timestamp dimensions). The versions of a key must not overlap.
+
+    Facts and versions are sorted together by key and time, and each version is carried
+    forward to the facts after it. The order is cut into ranges anywhere, also within a
+    key, so a key with very many facts and versions is split over tasks. Facts with a NULL
+    key or time have no version.
     """
-    d = dim.withColumnRenamed(key, "_dk")
-    cond = (facts[key] == d["_dk"]) & (at >= d[start])
-    cond = cond & ((at <= d[end]) if closed_end else (d[end].isNull() | (at < d[end])))
-    return facts.join(d, cond, how).drop("_dk")
+    names = [c for c in dim.columns if c != key]
+    versions = dim.select(dim[key].alias("_key"), dim[start].alias("_at"), F.lit(0).alias("_kind"), F.lit(0).cast("bigint").alias("_tie"),
+                          F.struct(*[dim[c] for c in dim.columns]).alias("_version"))
+    sortable = [facts[c] for c, kind in facts.dtypes if not kind.startswith(("map", "variant", "struct", "array"))]
+    rows = facts.select(facts[key].alias("_key"), at.alias("_at"), F.lit(1).alias("_kind"), F.xxhash64(*sortable).alias("_tie"),
+                        F.struct(*[facts[c] for c in facts.columns]).alias("_fact"))
+    carried = last_known(versions.unionByName(rows, allowMissingColumns=True), "_version", ["_key", "_at", "_kind", "_tie"])
+    last = F.col(f"_version.{end}")
+    valid = (F.col(f"_version.{key}") == F.col("_key")) & F.col("_at").isNotNull()
+    valid = valid & ((F.col("_at") <= last) if closed_end else (last.isNull() | (F.col("_at") < last)))
+    found = carried.where("_kind = 1").withColumn("_valid", F.coalesce(valid, F.lit(False)))
+    if how == "inner":
+        found = found.where("_valid")
+    return found.select("_fact.*", *[F.when(F.col("_valid"), F.col(f"_version.{c}")).alias(c) for c in names])
 
 
 def version_overlaps(dim: DataFrame, key: str, start: str = "effective_date", end: str = "expiration_date") -> DataFrame:

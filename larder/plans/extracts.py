@@ -9,6 +9,7 @@ from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from larder.functions import text as T
 from larder.functions.dates import ntz_literal
@@ -16,7 +17,7 @@ from larder.operators.dedupe import latest_per_key
 from larder.plans.cleaning import FORECAST_READINGS_CTE
 from larder.plans.files import SALES_LINES_CTE
 from larder.plans.inputs import DEFAULT_AS_OF, as_timestamp
-from larder.session import stored, work_dir
+from larder.session import work_dir
 from larder.sources.api import crawled_users, forecast_readings, successful_user_records
 from larder.sources.documents import document_query, normalize_payment_docs, raw_staging
 from larder.sources.landing import SALES_FIELDS, file_headers, parse_lines, scan_sales, split_fields
@@ -242,21 +243,35 @@ def source_frames(spark: SparkSession, base: str) -> dict[str, Callable[[], Data
     }
 
 
-def merge_sources(frames: dict[str, Callable[[], DataFrame]], extracted_at) -> tuple[DataFrame | None, dict]:
-    """Union differently shaped sources by column name (absent columns NULL), tagging
-    each row with its source and extraction time. Every source is read to its end and
-    stored on its own; one that breaks is reported as an error and left out, and never
-    fails the merge."""
-    merged, errors = None, {}
+def merge_sources(spark: SparkSession, frames: dict[str, Callable[[], DataFrame]], extracted_at, target: str) -> tuple[DataFrame | None, dict]:
+    """Write the union of differently shaped sources by column name (absent columns NULL), each row
+    tagged with its source and extraction time, and return it with the errors of failed sources.
+
+    Each source is read once and goes straight to its own part of the table ``target``, a new folder.
+    One that breaks while read is reported as an error and left out, and never fails the merge.
+    """
+    found, errors, shape = {}, {}, None
     for name, make in frames.items():
         try:
-            df = stored(make(), "merge-source")
+            found[name] = make()
+            found[name].schema  # noticed here when the source can't be opened
         except Exception as exc:
             errors[name] = str(exc).splitlines()[0][:200]
+            found.pop(name, None)
             continue
-        tagged = df.withColumns({"source": F.lit(name), "extracted_at": ntz_literal(extracted_at)})
-        merged = tagged if merged is None else merged.unionByName(tagged, allowMissingColumns=True)
-    return merged, errors
+        shape = found[name] if shape is None else shape.unionByName(found[name], allowMissingColumns=True)
+    for name, df in found.items():
+        columns = [(df[f.name] if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in shape.schema]
+        try:
+            df.select(*columns, ntz_literal(extracted_at).alias("extracted_at")).write.parquet(f"{target}/source={name}")
+        except Exception as exc:
+            errors[name] = str(exc).splitlines()[0][:200]
+    written = [name for name in found if name not in errors]
+    if not written:
+        return None, errors
+    schema = StructType([*shape.schema]).add("extracted_at", "timestamp_ntz").add("source", "string")
+    parts = [f"{target}/source={name}" for name in written]
+    return spark.read.schema(schema).option("basePath", target).parquet(*parts), errors
 
 
 def source_outcomes(spark: SparkSession, merged: DataFrame | None, errors: dict, sources=MERGE_SOURCES) -> DataFrame:
@@ -277,9 +292,12 @@ def source_outcomes(spark: SparkSession, merged: DataFrame | None, errors: dict,
     return per.unionByName(total)
 
 
-def multi_source_merge(spark: SparkSession, base: str, extracted_at: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Outcome per source of a merge of the database, document, API and file sources."""
-    merged, errors = merge_sources(source_frames(spark, base), extracted_at)
+def multi_source_merge(spark: SparkSession, base: str, extracted_at: dt.datetime = DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+    """Merge the database, document, API and file sources and return the outcome per source.
+
+    The union is written to ``target`` (by default a new folder below the checkpoint folder).
+    """
+    merged, errors = merge_sources(spark, source_frames(spark, base), extracted_at, target or work_dir(spark, "merged-sources"))
     return source_outcomes(spark, merged, errors)
 
 

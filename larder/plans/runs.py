@@ -60,16 +60,6 @@ def export_merged_users(spark: SparkSession, base: str, path: str) -> dict:
     return reconcile(spark, path, "parquet", expected, ["email"], ["email", "full_name", "source"])
 
 
-def write_merged_sources(spark: SparkSession, base: str, path: str,
-                         extracted_at: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Write the union of all sources (tagged with source and extraction time) and
-    return the outcome per source."""
-    merged, errors = extracts.merge_sources(extracts.source_frames(spark, base), extracted_at)
-    if merged is not None:
-        merged.write.mode("overwrite").parquet(path)
-    return extracts.source_outcomes(spark, merged, errors)
-
-
 def export_orders_csv(spark: SparkSession, base: str, path: str) -> dict:
     """Export order versions to CSV and compare the read-back count with the source."""
     orders = read_table(spark, base, "shop_orders")

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from larder.operators.warehouse import daily_dimension, timestamp_dimension
-from larder.plans import runs
+from larder.plans import extracts, runs
 from larder.plans.inputs import CUSTOMER_TRACKED
 from larder.plans.warehouse import CUSTOMER_TIE, DIM_COLUMNS
 from larder.sources.tables import read_table
@@ -97,7 +97,7 @@ def test_schema_findings_merge_writes_and_stats(spark, sf001, scratch):
     found = schema_findings(df, ["customer_id", "email", "loyalty_tier"], {"age": "int", "email": "bigint"})
     assert {(f["column"], f["severity"]) for f in found} == {("loyalty_tier", "error"), ("email", "warning")}
     outcomes = {r["source"]: (r["records"], r["status"])
-                for r in runs.write_merged_sources(spark, sf001, f"{scratch}/merged").collect()}
+                for r in extracts.multi_source_merge(spark, sf001, target=f"{scratch}/merged").collect()}
     merged = spark.read.parquet(f"{scratch}/merged")
     assert merged.count() == outcomes["total"][0]
     assert {r["source"] for r in merged.select("source").distinct().collect()} == {"database", "documents", "api",
@@ -108,10 +108,9 @@ def test_schema_findings_merge_writes_and_stats(spark, sf001, scratch):
     assert stats["rows"] == read_table(spark, sf001, "site_events").count() and len(stats["columns"]) == 11
 
 
-def test_failing_source_is_reported_not_raised(spark, sf001):
-    from larder.plans import extracts
+def test_failing_source_is_reported_not_raised(spark, sf001, scratch):
     frames = extracts.source_frames(spark, sf001)
     frames["api"] = lambda: read_table(spark, f"{sf001}/missing-folder", "api_responses")
-    merged, errors = extracts.merge_sources(frames, dt.datetime(2025, 1, 1))
+    merged, errors = extracts.merge_sources(spark, frames, dt.datetime(2025, 1, 1), f"{scratch}/merged")
     out = {r["source"]: r["status"] for r in extracts.source_outcomes(spark, merged, errors).collect()}
     assert out["api"] == "error" and out["database"] == "success" and out["total"] == "success"

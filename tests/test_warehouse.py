@@ -4,6 +4,7 @@ Customers and cities below are made up for the test.
 """
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +46,27 @@ def test_golden_move_and_order_lookup(spark):
     assert {r["order_id"]: r["city"] for r in j.collect()} == {10: "Alpha", 11: "Beta", 12: "Alpha", 13: "Beta"}
 
 
+@pytest.mark.parametrize("closed_end", [True, False])
+def test_versions_of_a_hot_key_match_a_search_of_all(spark, closed_end):
+    rng = random.Random(1)
+    dim, facts = [], [(0, None, 5, {}), (1, 7, None, {}), (2, 99, 5, {})]
+    for key in (6, 7, 8):
+        days = sorted(rng.sample(range(10, 900), 200 if key == 7 else 5))
+        for k, day in enumerate(days):
+            end = days[k + 1] - (1 if closed_end else 0) if k + 1 < len(days) else (10_000 if closed_end else None)
+            if k % 7 != 3:  # a gap without a valid version
+                dim.append((key, f"{key}-{k}", day, end))
+    dim.append((None, "lost", 1, 10_000))
+    facts += [(k, rng.choice([6, 7, 7, 7, 8]), rng.choice([500, rng.randrange(1000)]), {"a": k}) for k in range(3, 2000)]
+    args = (spark.createDataFrame(facts, "id int, key int, day int, more map<string,int>"), spark.createDataFrame(dim, "key int, version string, first int, last int"))
+    want = {f[0]: next((v for k, v, a, b in dim if k == f[1] and f[2] is not None and k is not None and a <= f[2]
+                        and (b is None or f[2] < b + closed_end)), None) for f in facts}
+    found = asof_lookup(*args, "key", F.col("day"), "first", "last", closed_end).collect()
+    assert len(found) == len(facts) and {r.id: r.version for r in found} == want and found[0].more is not None
+    inner = asof_lookup(*args, "key", F.col("day"), "first", "last", closed_end, how="inner").collect()
+    assert {r.id: r.version for r in inner} == {k: v for k, v in want.items() if v}
+
+
 def test_null_equals_empty_untracked_and_same_day_changes(spark):
     ex = rows(spark, [
         (1, "A", None, "a@x.example", None, "Alpha", "C", ts("2025-01-01 09:00")),
