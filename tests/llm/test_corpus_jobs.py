@@ -164,6 +164,17 @@ def test_allowed_edits_grow_with_the_line(spark):
     assert found == want and max(d for _, _, d in want) > 50
 
 
+def test_known_words_are_not_encoded_again_next_to_other_signs(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = word_bpe.WordEncoder(f.read())
+    (plain, text), = encoder.encode_texts(["tree house"])
+    asked, encode_words = set(), encoder.encode_words
+    monkeypatch.setattr(encoder, "encode_words", lambda words: asked.update(words) or encode_words(words))
+    (marked, marked_text), none = encoder.encode_texts(["(tree) house!", ""])
+    assert asked == {"(", ")", "!"} and none == (b"", "")
+    assert marked[4:8] + marked[12:16] == plain and marked_text.split(" ")[1::2] == text.split(" ")
+
+
 def test_repeated_lines(spark, empty):
     docs = spark.createDataFrame([(1, "the first line\n\nanother text here"), (2, "the first line \nthe frst line"), (3, None)], "doc_id long, text string")
     found = {(r.id, r.line_number): (r.links, r.kept) for r in line_dedup.find_repeated_lines(docs).collect()}
