@@ -7,7 +7,7 @@ from itertools import combinations_with_replacement
 import numpy as np
 import pytest
 
-from larder.llm.packing import closest_fill, pack_documents
+from larder.llm.packing import closest_fill, encoded, pack_documents
 from larder.llm.word_ids import WordIds
 
 SCHEMA = "doc_id bigint, text string, length string, key int"
@@ -28,6 +28,14 @@ def library_ids(spec, texts):
 ODD_TEXTS = ["", "  \n", "Don't STOP, it's 12345!", "a\x1cb <|endoftext|> c", "é" * 300, "x" * 5000, "😀😀 日本語", "ſ İ ǅ Σας", "the " * 900]
 
 
+def test_runs_of_texts_give_every_document_its_ids(spark, spec):
+    docs = spark.createDataFrame([*enumerate(ODD_TEXTS), (90, None), (91, "the end")], "doc_id long, text string").coalesce(1)
+    want = [[*ids, 2] for ids in library_ids(spec, [*ODD_TEXTS, "", "the end"])]
+    for run_bytes in (1, 700, 4 << 20):
+        found = encoded(docs, spec, 2, run_bytes=run_bytes).orderBy("id").collect()
+        assert [np.frombuffer(r.ids, np.int32).tolist() for r in found] == want
+
+
 def test_ids_equal_those_of_the_library(spec):
     assert [np.frombuffer(i, np.int32).tolist() for i in WordIds(spec).ids_of(ODD_TEXTS)] == library_ids(spec, ODD_TEXTS)
 
